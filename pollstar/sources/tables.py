@@ -27,3 +27,9 @@ def read_exports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
     """The current and the legacy export tables of a folder."""
     return (read_table(spark, base_dir, "survey_export"),
             read_table(spark, base_dir, "survey_export_legacy"))
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet at ``path`` and return the path."""
+    df.write.mode(mode).parquet(path)
+    return path
