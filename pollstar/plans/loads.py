@@ -266,3 +266,11 @@ def run_upsert_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_raw_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_violations(batch_records(*read_exports(spark, base_dir)))
+
+
+def run_salary_percentile_from_raw(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """First load from the raw exports, then each salary's percentile in its country."""
+    from pollstar.plans.analyses import salary_percentile
+    store = SnapshotStore(spark, store_root or new_work_dir(spark, "star"))
+    star = first_load(spark, *read_exports(spark, base_dir), store)
+    return salary_percentile(star["response_facts"], star["country_dim"])
