@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pollstar.functions import space_trimmed_items
 from pollstar.sources import read_table
 
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def technology_terms(facts: DataFrame) -> DataFrame:
-    used = F.transform(F.coalesce(space_trimmed_items("language_worked_with"), EMPTY),
+    used = F.transform(F.coalesce(space_trimmed_items("language_worked_with"), _empty()),
                        lambda x: F.concat(F.lit("use:"), x))
-    wanted = F.transform(F.coalesce(space_trimmed_items("language_want_to_work_with"), EMPTY),
+    wanted = F.transform(F.coalesce(space_trimmed_items("language_want_to_work_with"), _empty()),
                          lambda x: F.concat(F.lit("want:"), x))
     return facts.select("response_id", F.array_distinct(F.concat(used, wanted)).alias("terms"))
 
