@@ -73,3 +73,53 @@ def parse_id(text) -> tuple[Column, Column]:
               .when(value.isNotNull(), F.lit("ok"))
               .otherwise(F.lit("invalid")))
     return value, status
+
+
+# -- staged forms --------------------------------------------------------------------------
+# The expression forms above repeat their inner expressions (the parsed value
+# feeds both the value and the overflow flag).  The staged forms below add
+# each intermediate as a column first, so every regular expression and cast
+# runs once per row; the optimizer keeps those projections apart because the
+# intermediates are referenced more than once and are not cheap.
+
+def with_decimal(df, text: str, value: str, overflow: str, precision: int, scale: int):
+    """Add ``value`` / ``overflow`` columns parsed from the (cleaned) ``text`` column."""
+    ok, wide = f"_{value}_ok", f"_{value}_wide"
+    df = df.withColumn(ok, F.coalesce(F.col(text).rlike(DECIMAL_SYNTAX), F.lit(False)))
+    df = df.withColumn(wide, F.when(F.col(ok), F.regexp_replace(text, "_", "").try_cast(f"decimal(38,{scale})")))
+    limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})")
+    fits = F.col(wide).isNotNull() & (F.abs(F.col(wide)) < limit)
+    return (df.withColumn(value, F.when(F.col(ok) & fits, F.col(wide).cast(f"decimal({precision},{scale})")))
+            .withColumn(overflow, F.col(ok) & ~fits)
+            .drop(ok, wide))
+
+
+def with_money(df, raw: str, value: str = "salary", overflow: str = "comp_overflow"):
+    """Yearly pay from raw text: clean, delete ',' and '$', parse as decimal(15,2)."""
+    tmp = f"_{value}_text"
+    df = df.withColumn(tmp, F.translate(clean_text(raw), ",$", ""))
+    return with_decimal(df, tmp, value, overflow, 15, 2).drop(tmp)
+
+
+def with_years(df, raw: str, value: str = "years", overflow: str = "years_overflow"):
+    """Years from raw text; the two open-ended answers map to 0.5 and 50."""
+    tmp, low, num, over = f"_{value}_text", f"_{value}_low", f"_{value}_num", f"_{value}_over"
+    df = df.withColumn(tmp, clean_text(raw)).withColumn(low, F.lower(F.col(tmp)))
+    df = with_decimal(df, tmp, num, over, 10, 2)
+    lo = F.col(low).isin(*LESS_THAN_ONE_YEAR)
+    hi = F.col(low).isin(*MORE_THAN_FIFTY_YEARS)
+    return (df.withColumn(value, F.when(lo, F.lit(0.5).cast("decimal(10,2)"))
+                          .when(hi, F.lit(50).cast("decimal(10,2)")).otherwise(F.col(num)))
+            .withColumn(overflow, F.when(lo | hi, F.lit(False)).otherwise(F.col(over)))
+            .drop(tmp, low, num, over))
+
+
+def with_id(df, raw: str, value: str = "parsed_id", status: str = "id_status"):
+    """Respondent id as bigint plus its status ('ok', 'missing', 'invalid')."""
+    tmp = f"_{value}_text"
+    df = df.withColumn(tmp, clean_text(raw))
+    df = df.withColumn(value, F.when(F.col(tmp).rlike(ID_SYNTAX),
+                                     F.regexp_replace(tmp, "_", "").try_cast("bigint")))
+    return (df.withColumn(status, F.when(F.col(tmp).isNull(), F.lit("missing"))
+                          .when(F.col(value).isNotNull(), F.lit("ok")).otherwise(F.lit("invalid")))
+            .drop(tmp))

@@ -2,10 +2,9 @@
 
 A respondent may submit several times and a delivered line may arrive twice.
 Copies share their position ``(source_file, line_no)`` and are equal in every
-column, so positions are de-duplicated first (a shuffle on the position, which
-spreads evenly even when one respondent is very hot); the per-respondent step
-then aggregates map-side, so a hot respondent adds one row per task to the
-second shuffle.
+column, so either copy can stand for the position.  Distinct positions are
+found with a shuffle on the position itself, which spreads evenly even when one
+respondent is very hot.
 """
 
 from __future__ import annotations
@@ -20,23 +19,26 @@ def distinct_positions(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(POSITION))
 
 
-def latest_per_key(positions: DataFrame, key: str, columns: list[str],
+def latest_per_key(records: DataFrame, key: str, columns: list[str],
                    order=FILE_ORDER, count_name: str | None = "records") -> DataFrame:
     """For each ``key`` the whole record that is last in ``order``.
 
-    ``positions`` must hold one row per position.  The maximum of a struct led
-    by the order columns picks the last record whole, nulls included, and is
-    computed with partial aggregation.
+    ``records`` may hold re-delivered copies (they are equal, so either one
+    serves).  The winner is the first row of a window per key sorted by
+    ``order`` descending; the filter on its row number is planned as a group
+    limit that keeps one row per key in each task before the shuffle, so a
+    hot key costs one row per task.  With ``count_name`` the number of
+    distinct positions per key is added from a narrow two-level aggregation.
     """
     payload = [c for c in columns if c not in order and c != key]
-    aggs = [F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_last")]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    grouped = positions.groupBy(key).agg(*aggs)
-    out = [F.col(key)] + [F.col(f"_last.{c}").alias(c) for c in (*order, *payload)]
-    if count_name:
-        out.append(F.col(count_name))
-    return grouped.select(*out)
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+    winners = (records.select(key, *order, *payload)
+               .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n"))
+    if not count_name:
+        return winners
+    counts = (records.select(key, *POSITION).distinct()
+              .groupBy(key).agg(F.count(F.lit(1)).alias(count_name)))
+    return winners.join(counts, key)
 
 
 def versions(positions: DataFrame, key: str, order=FILE_ORDER) -> DataFrame:

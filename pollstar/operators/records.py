@@ -12,7 +12,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pollstar.functions import clean_text, parse_id, parse_money, parse_years
+from pollstar.functions import clean_text
+from pollstar.functions.numbers import with_id, with_money, with_years
 from pollstar.schema import FIELD_HEADERS, FIELDS, YEARS_HEADERS
 
 MISSING_ID_OR_COUNTRY = "missing_id_or_country"
@@ -77,15 +78,18 @@ def classify(records: DataFrame) -> DataFrame:
     Checks run in order: a missing id or country, then an id that is not an
     integer.  ``response_id`` is kept for accepted records only.
     """
-    rid, status = parse_id("response_id_text")
-    country = clean_text("country")
-    reason = (F.when((status == "missing") | country.isNull(), F.lit(MISSING_ID_OR_COUNTRY))
-              .when(status == "invalid", F.lit(BAD_ID)))
-    return (records
-            .withColumn("id_status", status)
+    out = with_id(records, "response_id_text", "_rid", "id_status")
+    has_country = clean_text("country").isNotNull()
+    # Accepted exactly when the id parsed and the country is present; this
+    # short form is what a pushed-down filter on ``accepted`` evaluates.
+    accepted = F.col("_rid").isNotNull() & has_country
+    reason = (F.when(accepted, F.lit(None).cast("string"))
+              .when((F.col("id_status") == "missing") | ~has_country, F.lit(MISSING_ID_OR_COUNTRY))
+              .otherwise(F.lit(BAD_ID)))
+    return (out.withColumn("accepted", accepted)
             .withColumn("reject_reason", reason)
-            .withColumn("accepted", F.col("reject_reason").isNull())
-            .withColumn("response_id", F.when(F.col("accepted"), rid)))
+            .withColumn("response_id", F.when(F.col("accepted"), F.col("_rid")))
+            .drop("_rid"))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -95,12 +99,8 @@ def typed_records(records: DataFrame) -> DataFrame:
     every text field is cleaned (``comp_text`` and ``years_text`` keep their
     raw value for reporting).
     """
-    salary, comp_over = parse_money("comp_text")
-    years, years_over = parse_years("years_text")
-    out = (classify(records)
-           .withColumn("salary", salary)
-           .withColumn("comp_overflow", comp_over)
-           .withColumn("years", years)
-           .withColumn("years_overflow", years_over))
     text_fields = [f for f in FIELDS if f not in ("response_id_text", "comp_text", "years_text")]
-    return out.select(*[clean_text(c).alias(c) if c in text_fields else F.col(c) for c in out.columns])
+    cleaned = records.select(*[clean_text(c).alias(c) if c in text_fields else F.col(c)
+                               for c in records.columns])
+    out = with_years(with_money(classify(cleaned), "comp_text"), "years_text")
+    return out

@@ -57,8 +57,7 @@ def check_limits(typed: DataFrame, sample: int = 5) -> None:
 def incoming_facts(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Last accepted record per respondent as a fact row with dimension ids."""
     payload = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
-    positions = distinct_positions(typed.where(F.col("accepted")))
-    last = latest_per_key(positions, "response_id", payload, count_name=None)
+    last = latest_per_key(typed.where(F.col("accepted")), "response_id", payload, count_name=None)
     with_ids = lookup_ids(last, dims)
     return with_ids.select(
         F.col("response_id").cast("bigint"), "country_id", "employment_id", "dev_type_id",

@@ -90,10 +90,9 @@ def reject_invalid_responses(current: DataFrame, legacy: DataFrame, quarantine_p
     return acceptance(current, legacy)
 
 
-def accepted_positions(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Typed accepted records, one per position (re-delivered copies dropped)."""
-    typed = typed_records(survey_records(current, legacy))
-    return distinct_positions(typed.where(F.col("accepted")))
+def accepted_records(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Typed accepted records, re-delivered copies included."""
+    return typed_records(survey_records(current, legacy)).where(F.col("accepted"))
 
 
 LATEST_COLUMNS = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
@@ -101,7 +100,7 @@ LATEST_COLUMNS = ["country", "employment", "developer_type", "salary", "years",
 
 def latest_accepted(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per respondent the last accepted record in file order, whole and typed."""
-    last = latest_per_key(accepted_positions(current, legacy), "response_id", LATEST_COLUMNS)
+    last = latest_per_key(accepted_records(current, legacy), "response_id", LATEST_COLUMNS)
     return last.select("response_id", "source_file", "line_no", "exported_at", "records",
                        *LATEST_COLUMNS)
 
@@ -219,13 +218,11 @@ def late_submissions(current: DataFrame, delay_days: int = 3) -> DataFrame:
 
 def _wave_latest(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per (wave, respondent) the last accepted record of that wave."""
-    typed = typed_records(survey_records(current, legacy))
-    pos = distinct_positions(typed.where(F.col("accepted")))
-    payload = ["country", "salary", "language_worked_with"]
-    grouped = (pos.groupBy("layout", "response_id")
-               .agg(F.max(F.struct(*FILE_ORDER, *payload)).alias("_l")))
-    return grouped.select(F.col("layout").alias("wave"), "response_id",
-                          *[F.col(f"_l.{c}").alias(c) for c in payload])
+    accepted = accepted_records(current, legacy).withColumn(
+        "wave_key", F.struct("layout", "response_id"))
+    last = latest_per_key(accepted, "wave_key", ["country", "salary", "language_worked_with"], count_name=None)
+    return last.select(F.col("wave_key.layout").alias("wave"), F.col("wave_key.response_id").alias("response_id"),
+                       "country", "salary", "language_worked_with")
 
 
 def technology_trend_by_wave(current: DataFrame, legacy: DataFrame) -> DataFrame:

@@ -193,8 +193,7 @@ def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotSto
         dims = _write_dims(spark, merged, path)
 
         payload = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
-        last = latest_per_key(distinct_positions(typed.where(F.col("accepted"))), "response_id", payload,
-                              count_name=None)
+        last = latest_per_key(typed.where(F.col("accepted")), "response_id", payload, count_name=None)
         old_pos = _read_or_empty(spark, f"{base_path}/{POSITIONS}.parquet", T.StructType([
             T.StructField("response_id", T.LongType()), T.StructField("exported_at", T.TimestampType()),
             T.StructField("source_file", _S), T.StructField("line_no", T.LongType())]))
