@@ -3,6 +3,7 @@ import os
 import pytest
 
 from pollstar.plans import analyses as A
+from pollstar.plans import reports as R
 from tests.helpers import assert_same_rows
 
 SQL_DIR = os.path.dirname(A.__file__)
@@ -19,6 +20,17 @@ def _sql(name):
         return fh.read()
 
 
+REPORT_CASES = ["technology_usage_counts", "country_salary_summary", "experience_salary_curve",
+                "remote_work_share_by_country", "technology_adoption_gap", "table_counts",
+                "orphan_dimension_members", "cohort_respondents"]
+
+
+@pytest.mark.parametrize("name", REPORT_CASES)
+def test_reports_match_sql(spark, sf_dir, name):
+    df = getattr(R, "run_" + name)(spark, sf_dir)
+    assert_same_rows(df, sf_dir, _sql(name))
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_matches_sql(spark, sf_dir, name):
     df = getattr(A, "run_" + name)(spark, sf_dir)
