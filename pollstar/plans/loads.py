@@ -97,7 +97,28 @@ def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
 
 
 def _labels(typed: DataFrame) -> dict[str, DataFrame]:
-    return {name: label_counts(typed, spec[0]) for name, spec in DIMENSIONS.items()}
+    """Per dimension, ``(label, records)`` of the batch, from one pass over it.
+
+    The three label sets are aggregated together (map-side) and kept in
+    memory; they are small, and each dimension then reads them instead of
+    scanning the batch again.  ``release_labels`` frees them.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(spec[0]).alias("label"))
+                                for name, spec in DIMENSIONS.items()]))
+    counts = (typed.select(pairs.alias("p")).select("p.*").where(F.col("label").isNotNull())
+              .groupBy("dimension", "label").agg(F.count(F.lit(1)).alias("records"))
+              .persist())
+    out = {name: counts.where(F.col("dimension") == name).select("label", "records") for name in DIMENSIONS}
+    out["_all"] = counts
+    return out
+
+
+def release_labels(labels: dict[str, DataFrame]) -> None:
+    labels["_all"].unpersist()
+
+
+def _dims_of(labels: dict[str, DataFrame]):
+    return ((name, df) for name, df in labels.items() if name != "_all")
 
 
 def _maybe_stop(stop_after: str | None, step: str) -> None:
@@ -119,7 +140,11 @@ def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store
     check_limits(typed)
     version = store.next_version()
     path = store.snapshot_path(version)
-    dims = _write_dims(spark, {n: build_dimension(l) for n, l in _labels(typed).items()}, path)
+    labels = _labels(typed)
+    try:
+        dims = _write_dims(spark, {n: build_dimension(l) for n, l in _dims_of(labels)}, path)
+    finally:
+        release_labels(labels)
     _maybe_stop(stop_after, "dimensions")
     _write_facts(spark, incoming_facts(typed, dims), path)
     _maybe_stop(stop_after, "facts")
@@ -146,11 +171,15 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
     check_limits(typed)
     version = base["version"] + 1
     path = store.snapshot_path(version)
-    merged = {}
-    for name, labels in _labels(typed).items():
-        _, table, id_col, label_col = DIMENSIONS[name]
-        merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
-    dims = _write_dims(spark, merged, path)
+    all_labels = _labels(typed)
+    try:
+        merged = {}
+        for name, labels in _dims_of(all_labels):
+            _, table, id_col, label_col = DIMENSIONS[name]
+            merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
+        dims = _write_dims(spark, merged, path)
+    finally:
+        release_labels(all_labels)
     _maybe_stop(stop_after, "dimensions")
     _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
     _maybe_stop(stop_after, "facts")
@@ -194,7 +223,7 @@ def dimension_members(tables: dict[str, DataFrame]) -> DataFrame:
 def change_summary(typed: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     """Classify each incoming respondent as insert, update or unchanged."""
     merged = {}
-    for name, labels in _labels(typed).items():
+    for name, labels in _dims_of(_labels(typed)):
         _, table, id_col, label_col = DIMENSIONS[name]
         merged[name] = as_table(merge_dimension(stored[table], labels.select("label"), id_col, label_col), name)
     incoming = incoming_facts(typed, merged)

@@ -14,7 +14,8 @@ from pollstar.operators.latest import distinct_positions, latest_per_key
 from pollstar.operators.multivalue import mentions
 from pollstar.operators.ranking import top_k_per_group
 from pollstar.operators.records import classify, resolve_headers, typed_records
-from pollstar.plans.loads import (_labels, _write_dims, _write_facts, check_limits, upsert)
+from pollstar.plans.loads import (_dims_of, _labels, _write_dims, _write_facts, check_limits,
+                                  release_labels, upsert)
 from pollstar.plans.reports import profile_view
 from pollstar.schema import DIMENSIONS, FILE_ORDER, TEXT_ATTRIBUTES
 from pollstar.sources.store import SnapshotStore
@@ -186,11 +187,13 @@ def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotSto
         check_limits(typed)
         version = base["version"] + 1
         path = store.snapshot_path(version)
+        all_labels = _labels(typed)
         merged = {}
-        for name, labels in _labels(typed).items():
+        for name, labels in _dims_of(all_labels):
             _, table, id_col, label_col = DIMENSIONS[name]
             merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
         dims = _write_dims(spark, merged, path)
+        release_labels(all_labels)
 
         payload = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
         last = latest_per_key(typed.where(F.col("accepted")), "response_id", payload, count_name=None)
