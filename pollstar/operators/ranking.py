@@ -3,14 +3,16 @@
 A group (a country, a years value) can hold a large share of all rows.  A
 window over raw rows would put such a group into one task, so positions are
 computed on pre-aggregated ``(group, value, ties)`` rows instead: the count
-aggregates map-side, the window sorts only distinct values, and the result is
-joined back on ``(group, value)`` (adaptive execution splits a skewed join
-partition or broadcasts a small side).
+aggregates map-side, windows sort only distinct values (split into value
+ranges when one group has too many), and the result is joined back on
+``(group, value)`` (adaptive execution splits a skewed join partition or
+broadcasts a small side).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import types as T
 
 
 def _order(col: str, descending: bool, collation: str | None = None) -> Column:
@@ -18,20 +20,61 @@ def _order(col: str, descending: bool, collation: str | None = None) -> Column:
     return c.desc() if descending else c.asc()
 
 
-def value_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False) -> DataFrame:
+# Upper bound on the distinct values of one group that a single window task
+# sorts; a larger group is split into value-range buckets.
+MAX_VALUES_PER_TASK = 2_000_000
+_GRID = 1024
+
+
+def value_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False,
+                    max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """Per distinct ``(groups, value)``: ``ties``, ``before`` and ``group_n``.
 
     ``before`` is the number of rows of the group that sort strictly before the
     value (lower when ascending, higher when descending); ``group_n`` the rows of
     the group.
+
+    Rows are first counted per ``(groups, value)`` with map-side aggregation.
+    Running sums over a group's distinct values then need the group's values in
+    order.  A group with more than ``max_values_per_task`` distinct values is
+    cut into value ranges at approximate quantiles (one small sketch job; only
+    the bounds of such groups reach the driver), each range is summed in its
+    own task, and the ranges' totals are chained by a second, tiny window.
+    Exact counts are kept throughout: the bounds only decide which task a value
+    goes to.
     """
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("ties"))
-    w_prev = (Window.partitionBy(*groups).orderBy(_order(value, descending))
-              .rowsBetween(Window.unboundedPreceding, -1))
-    w_all = Window.partitionBy(*groups)
-    return counts.select(*groups, value, "ties",
-                         F.coalesce(F.sum("ties").over(w_prev), F.lit(0)).cast("bigint").alias("before"),
-                         F.sum("ties").over(w_all).cast("bigint").alias("group_n"))
+    grid = [i / _GRID for i in range(1, _GRID)]
+    hot = (counts.groupBy(*groups)
+           .agg(F.count(F.lit(1)).alias("_d"), F.percentile_approx(value, grid, 10_000).alias("_q"))
+           .where(F.col("_d") > max_values_per_task).collect())
+    if hot:
+        bounds_rows = []
+        for row in hot:
+            pieces = min(_GRID, -(-row["_d"] // max_values_per_task))
+            step = _GRID / pieces
+            picked = sorted({row["_q"][int(round(k * step)) - 1] for k in range(1, pieces)})
+            bounds_rows.append(tuple(row[g] for g in groups) + (picked,))
+        vtype = counts.schema[value].dataType
+        fields = [counts.schema[g] for g in groups] + [T.StructField("_b", T.ArrayType(vtype))]
+        bounds = df.sparkSession.createDataFrame(bounds_rows, T.StructType(fields))
+        keyed = counts.join(F.broadcast(bounds), groups, "left").withColumn(
+            "_bucket", F.coalesce(F.size(F.filter("_b", lambda b: b < F.col(value))), F.lit(0))).drop("_b")
+    else:
+        keyed = counts.withColumn("_bucket", F.lit(0))
+    w_local = (Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).asc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = keyed.withColumn("_loc", F.coalesce(F.sum("ties").over(w_local), F.lit(0)))
+    totals = keyed.groupBy(*groups, "_bucket").agg(F.sum("ties").alias("_bt"))
+    w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_bucket",
+                            F.coalesce(F.sum("_bt").over(w_off), F.lit(0)).alias("_off"),
+                            F.sum("_bt").over(Window.partitionBy(*groups)).alias("group_n"))
+    pos = local.join(offsets, [*groups, "_bucket"])
+    below = F.col("_off") + F.col("_loc")
+    before = (F.col("group_n") - below - F.col("ties")) if descending else below
+    return pos.select(*groups, value, "ties", before.cast("bigint").alias("before"),
+                      F.col("group_n").cast("bigint").alias("group_n"))
 
 
 def with_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False) -> DataFrame:

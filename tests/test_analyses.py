@@ -45,3 +45,16 @@ def test_odd_tables(spark, case):
         pytest.skip("no odd tables")
     if True:
         assert_same_rows(getattr(A, "run_" + case)(spark, odd), odd, _sql(case))
+
+
+def test_split_groups_give_the_same_positions(spark, sf_dir):
+    """Forcing value-range buckets must not change any position."""
+    from pyspark.sql import functions as F
+    from pollstar.operators.ranking import value_positions
+    facts = spark.read.parquet(os.path.join(sf_dir, "response_facts.parquet")).where(
+        F.col("converted_comp_yearly").isNotNull())
+    for desc in (False, True):
+        plain = value_positions(facts, ["country_id"], "converted_comp_yearly", desc)
+        split = value_positions(facts, ["country_id"], "converted_comp_yearly", desc, max_values_per_task=7)
+        assert sorted(plain.collect()) == sorted(split.collect())
+        assert split.select("country_id").distinct().count() > 1
