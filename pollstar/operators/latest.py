@@ -41,14 +41,25 @@ def latest_per_key(records: DataFrame, key: str, columns: list[str],
     return winners.join(counts, key)
 
 
-def versions(positions: DataFrame, key: str, order=FILE_ORDER) -> DataFrame:
+def versions(positions: DataFrame, key: str) -> DataFrame:
     """Number each key's positions 1, 2, ... in file order and mark the last.
 
-    The window holds one respondent's submissions, which a survey bounds to a
-    handful of rows.
+    ``positions`` holds one row per ``(source_file, line_no)`` with
+    ``exported_at``.  Files are numbered once in ``(exported_at, source_file)``
+    order (one row per file), which makes the file order a single 64-bit key
+    ``file_number * 2^32 + line_no``; the version is then the key's position
+    among the respondent's keys, computed with the skew-safe value positions,
+    so even a respondent with a very large history is spread over tasks.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    w_all = Window.partitionBy(key)
-    return (positions
-            .withColumn("version", F.row_number().over(w))
-            .withColumn("is_current", F.col("version") == F.count(F.lit(1)).over(w_all)))
+    from pollstar.operators.dimensions import bounded_broadcast
+    from pollstar.operators.ranking import value_positions
+
+    files = positions.select("exported_at", "source_file").distinct()
+    numbered = files.withColumn("_file", F.row_number().over(Window.orderBy("exported_at", "source_file")))
+    keyed = (positions.join(bounded_broadcast(numbered), ["exported_at", "source_file"])
+             .withColumn("_order", F.col("_file").cast("long") * F.lit(1 << 32) + F.col("line_no")))
+    pos = value_positions(keyed, [key], "_order")
+    return (keyed.join(pos, [key, "_order"])
+            .withColumn("version", F.col("before") + 1)
+            .withColumn("is_current", F.col("version") == F.col("group_n"))
+            .drop("_file", "_order", "before", "group_n", "ties"))

@@ -45,10 +45,13 @@ def value_positions(df: DataFrame, groups: list[str], value: str, descending: bo
     """
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("ties"))
     grid = [i / _GRID for i in range(1, _GRID)]
-    hot = (counts.groupBy(*groups)
-           .agg(F.count(F.lit(1)).alias("_d"), F.percentile_approx(value, grid, 10_000).alias("_q"))
-           .where(F.col("_d") > max_values_per_task).collect())
+    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
+    hot = sizes.where(F.col("_d") > max_values_per_task).collect()
     if hot:
+        hot_keys = df.sparkSession.createDataFrame([tuple(r) for r in hot],
+                                                   T.StructType([sizes.schema[c] for c in sizes.columns]))
+        hot = (counts.join(F.broadcast(hot_keys), groups)
+               .groupBy(*groups, "_d").agg(F.percentile_approx(value, grid, 10_000).alias("_q")).collect())
         bounds_rows = []
         for row in hot:
             pieces = min(_GRID, -(-row["_d"] // max_values_per_task))

@@ -115,3 +115,75 @@ def test_build_dimensions_code_point_order(spark, data):
         labels = sorted({brute.clean(r[field]) for r in recs} - {None}, key=lambda s: s.encode("utf-8"))
         got = sorted((r["id"], r["label"]) for r in rows if r["dimension"] == dim)
         assert got == list(enumerate(labels, start=1))
+
+
+def test_response_versions(spark, data):
+    d, recs = data
+    hist = {}
+    for r in recs:
+        rid, reason = brute.classify(r)
+        if reason is None:
+            hist.setdefault(rid, set()).add((r["exported_at"], r["source_file"], r["line_no"], r["layout"],
+                                             brute.clean(r["country"])))
+    expected = []
+    for rid, items in hist.items():
+        ordered = sorted(items)
+        for v, (e, f, ln, layout, country) in enumerate(ordered, start=1):
+            expected.append((rid, v, f, ln, e, layout, country, v == len(ordered)))
+    _same(rows_of(R.run_response_versions(spark, d)), expected)
+
+
+def test_duplicate_report(spark, data):
+    d, recs = data
+    info = {}
+    for r in recs:
+        rid, reason = brute.classify(r)
+        if reason is None:
+            i = info.setdefault(rid, {"pos": set(), "n": 0, "files": set(), "legacy": False, "times": []})
+            i["pos"].add((r["exported_at"], r["source_file"], r["line_no"]))
+            i["n"] += 1
+            i["files"].add(r["source_file"])
+            i["legacy"] |= r["layout"] == "legacy"
+            i["times"].append(r["exported_at"])
+    expected = []
+    for rid, i in info.items():
+        if len(i["pos"]) >= 2:
+            w = max(i["pos"])
+            expected.append((rid, len(i["pos"]), i["n"] - len(i["pos"]), len(i["files"]), i["legacy"],
+                             min(i["times"]), max(i["times"]), w[1], w[2]))
+    _same(rows_of(R.run_duplicate_response_report(spark, d)), expected)
+
+
+def test_batch_audit(spark, data):
+    d, recs = data
+    winners = {}
+    for r in recs:
+        rid, reason = brute.classify(r)
+        if reason is None:
+            k = (r["exported_at"], r["source_file"], r["line_no"])
+            winners[rid] = max(winners.get(rid, k), k)
+    per = {}
+    for r in recs:
+        rid, reason = brute.classify(r)
+        p = per.setdefault(r["source_file"], {"t": r["exported_at"], "n": 0, "acc": 0, "ids": set(), "sup": set()})
+        p["n"] += 1
+        if reason is None:
+            p["acc"] += 1
+            p["ids"].add(rid)
+            if winners[rid] != (r["exported_at"], r["source_file"], r["line_no"]):
+                p["sup"].add((rid, r["line_no"]))
+    expected = [(f, p["t"], p["n"], p["acc"], p["n"] - p["acc"], len(p["ids"]), len(p["sup"]))
+                for f, p in per.items()]
+    _same(rows_of(R.run_batch_audit_by_file(spark, d)), expected)
+
+
+def test_first_non_empty_years(spark, data):
+    d, recs = data
+    import pyarrow.parquet as pq
+    expected = []
+    for table in ("survey_export", "survey_export_legacy"):
+        for row in pq.read_table(f"{d}/{table}.parquet").to_pylist():
+            text = next((brute.clean(row[h]) for h in ("YearsCode", "YearsCodePro", "YearsCodeProfessional")
+                         if h in row and brute.clean(row[h]) is not None), None)
+            expected.append((row["source_file"], row["line_no"], text, brute.years(text)[0]))
+    _same(rows_of(R.run_first_non_empty_experience(spark, d)), expected)
