@@ -187,3 +187,105 @@ def test_first_non_empty_years(spark, data):
                          if h in row and brute.clean(row[h]) is not None), None)
             expected.append((row["source_file"], row["line_no"], text, brute.years(text)[0]))
     _same(rows_of(R.run_first_non_empty_experience(spark, d)), expected)
+
+
+def _wave_latest(recs):
+    last = {}
+    for r in recs:
+        rid, reason = brute.classify(r)
+        if reason is None:
+            k = (r["layout"], rid)
+            pos = (r["exported_at"], r["source_file"], r["line_no"])
+            if k not in last or pos > last[k][0]:
+                last[k] = (pos, r)
+    return {k: v[1] for k, v in last.items()}
+
+
+def _pct(a, b):
+    from decimal import ROUND_HALF_UP, Decimal
+    return (Decimal(100) * a / b).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_technology_trend(spark, data):
+    d, recs = data
+    latest = _wave_latest(recs)
+    users, totals = Counter(), Counter()
+    for (wave, _), r in latest.items():
+        c = brute.clean(r["language_worked_with"])
+        items = set() if c is None else {x for x in (brute.clean(i) for i in c.split(";")) if x}
+        if items:
+            totals[wave] += 1
+            for t in items:
+                users[(wave, t)] += 1
+    techs = {t for _, t in users}
+    expected = []
+    for t in techs:
+        lg = _pct(users[("legacy", t)], totals["legacy"]) if totals["legacy"] else _pct(0, 1)
+        cu = _pct(users[("current", t)], totals["current"]) if totals["current"] else _pct(0, 1)
+        expected.append((t, lg, cu, cu - lg))
+    _same(rows_of(R.run_technology_trend_by_wave(spark, d)), expected)
+
+
+def test_salary_trend(spark, data):
+    d, recs = data
+    from decimal import ROUND_HALF_UP, Decimal
+    groups = {}
+    for (wave, _), r in _wave_latest(recs).items():
+        s = brute.money(r["comp_text"])[0]
+        if s is not None:
+            groups.setdefault((brute.clean(r["country"]), wave), []).append(s)
+    expected = []
+    for (c, w), xs in groups.items():
+        xs = sorted(xs)
+        median = next(x for x in xs if 2 * sum(y <= x for y in xs) >= len(xs))
+        mean = (sum(xs) / len(xs)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        expected.append((c, w, len(xs), median, mean))
+    _same(rows_of(R.run_salary_trend_by_wave(spark, d)), expected)
+
+
+def test_label_variants(spark, data):
+    import unicodedata
+    d, recs = data
+    counts = Counter(brute.clean(r["country"]) for r in recs)
+    counts.pop(None, None)
+    keys = {}
+    for label in counts:
+        keys.setdefault(unicodedata.normalize("NFC", label).lower(), []).append(label)
+    expected = [(k, label, counts[label]) for k, labels in keys.items() if len(labels) > 1 for label in labels]
+    _same(rows_of(R.run_label_variants_report(spark, d)), expected)
+
+
+def test_merge_dimensions(spark, data):
+    import pyarrow.parquet as pq
+    d, recs = data
+    expected = []
+    for dim, field, table, id_col, label_col in (
+            ("country", "country", "country_dim", "country_id", "country"),
+            ("employment", "employment", "employment_dim", "employment_id", "employment_type"),
+            ("developer_type", "developer_type", "dev_type_dim", "dev_type_id", "developer_type")):
+        stored = {r[label_col]: r[id_col] for r in pq.read_table(f"{d}/{table}.parquet").to_pylist()}
+        counts = Counter(brute.clean(r[field]) for r in recs)
+        counts.pop(None, None)
+        for label, i in stored.items():
+            expected.append((dim, i, label, False, counts.get(label, 0)))
+        top = max(stored.values())
+        for n, label in enumerate(sorted((x for x in counts if x not in stored), key=lambda s: s.encode()), 1):
+            expected.append((dim, top + n, label, True, counts[label]))
+    _same(rows_of(R.run_merge_dimensions(spark, d)), expected)
+
+
+def test_late_submissions(spark, data):
+    import datetime as dt
+    import pyarrow.parquet as pq
+    d, _ = data
+    per = {}
+    for r in pq.read_table(f"{d}/survey_export.parquet").to_pylist():
+        per.setdefault(r["source_file"], {})[r["line_no"]] = r
+    expected = []
+    for f, lines in per.items():
+        e = next(iter(lines.values()))["exported_at"]
+        subs = [r["submitted_at"] for r in lines.values()]
+        late = sum(1 for s in subs if s is not None and s < e - dt.timedelta(days=3))
+        lags = [(e - s).total_seconds() / 3600 for s in subs if s is not None]
+        expected.append((f, e, len(lines), late, sum(s is None for s in subs), max(lags) if lags else None))
+    _same(rows_of(R.run_late_submission_report(spark, d)), expected)
