@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pollstar.operators.dimensions import (as_table, build_dimension, label_counts, lookup_ids,
@@ -133,23 +134,27 @@ def batch_identity(*parts: str) -> str:
 def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
                batch_id: str = "first-load", stop_after: str | None = None) -> dict[str, DataFrame]:
     """Build a new star from scratch: dimensions numbered 1..N, one fact per respondent."""
-    done = store.find(batch_id)
+    commits = store.commits()
+    done = next((c for c in commits if c["batch_id"] == batch_id), None)
     if done is not None:
-        return store.tables(done["version"])
-    typed = batch_records(current, legacy)
-    check_limits(typed)
-    version = store.next_version()
+        return store.read(done)
+    version = commits[-1]["version"] + 1 if commits else 0
     path = store.snapshot_path(version)
-    labels = _labels(typed)
+    typed = batch_records(current, legacy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dims = _write_dims(spark, {n: build_dimension(l) for n, l in _dims_of(labels)}, path)
+        check_limits(typed)
+        labels = _labels(typed)
+        try:
+            dims = _write_dims(spark, {n: build_dimension(l) for n, l in _dims_of(labels)}, path)
+        finally:
+            release_labels(labels)
+        _maybe_stop(stop_after, "dimensions")
+        _write_facts(spark, incoming_facts(typed, dims), path)
     finally:
-        release_labels(labels)
-    _maybe_stop(stop_after, "dimensions")
-    _write_facts(spark, incoming_facts(typed, dims), path)
+        typed.unpersist()
     _maybe_stop(stop_after, "facts")
     store.commit(version, batch_id, path)
-    return store.tables(version)
+    return read_star(spark, path)
 
 
 def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
@@ -160,31 +165,37 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
     maximum in code-point order.  A batch id that is already committed returns
     that snapshot without applying the batch again.
     """
-    done = store.find(batch_id)
+    commits = store.commits()
+    done = next((c for c in commits if c["batch_id"] == batch_id), None)
     if done is not None:
-        return store.tables(done["version"])
-    base = store.latest()
-    if base is None:
+        return store.read(done)
+    if not commits:
         raise FileNotFoundError("the store has no committed star to load into")
-    stored = store.tables(base["version"])
-    typed = batch_records(current, legacy)
-    check_limits(typed)
+    base = commits[-1]
+    stored = store.read(base)
     version = base["version"] + 1
     path = store.snapshot_path(version)
-    all_labels = _labels(typed)
+    # The parsed batch feeds the limit check, the labels and the facts; it is
+    # kept (spilling to disk if needed) so the raw files are parsed once.
+    typed = batch_records(current, legacy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged = {}
-        for name, labels in _dims_of(all_labels):
-            _, table, id_col, label_col = DIMENSIONS[name]
-            merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
-        dims = _write_dims(spark, merged, path)
+        check_limits(typed)
+        all_labels = _labels(typed)
+        try:
+            merged = {}
+            for name, labels in _dims_of(all_labels):
+                _, table, id_col, label_col = DIMENSIONS[name]
+                merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
+            dims = _write_dims(spark, merged, path)
+        finally:
+            release_labels(all_labels)
+        _maybe_stop(stop_after, "dimensions")
+        _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
     finally:
-        release_labels(all_labels)
-    _maybe_stop(stop_after, "dimensions")
-    _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
+        typed.unpersist()
     _maybe_stop(stop_after, "facts")
     store.commit(version, batch_id, path)
-    return store.tables(version)
+    return read_star(spark, path)
 
 
 def export_files(current: DataFrame, legacy: DataFrame) -> list[tuple[str, str]]:

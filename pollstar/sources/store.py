@@ -71,6 +71,10 @@ class SnapshotStore:
         if not self.commits():
             self.commit(0, batch_id, base_dir)
 
+    def read(self, commit) -> dict[str, DataFrame]:
+        """The star tables of one commit row (as returned by ``commits()``)."""
+        return read_star(self.spark, commit["path"])
+
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         """The star tables of ``version`` (default: newest committed)."""
         commits = self.commits()
