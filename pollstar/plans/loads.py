@@ -19,6 +19,7 @@ committed is not applied again.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -34,6 +35,9 @@ from pollstar.sources import read_exports, read_star, read_table
 from pollstar.sources.store import SnapshotStore
 
 
+log = logging.getLogger(__name__)
+
+
 class LoadRejected(RuntimeError):
     """The batch breaks a column limit of the star; nothing was written."""
 
@@ -97,6 +101,26 @@ def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path, "response_facts")
 
 
+def _write_report(spark: SparkSession, typed: DataFrame, path: str) -> None:
+    """Store the load's audit counts and size checks next to the snapshot and log them."""
+    from pollstar.plans.raw import audit_counts
+    from pollstar.plans.reports import load_verification
+    audit = audit_counts(typed)
+    audit.coalesce(1).write.mode("overwrite").parquet(f"{path}/_load_audit.parquet")
+    verification = load_verification(read_star(spark, path))
+    verification.coalesce(1).write.mode("overwrite").parquet(f"{path}/_load_verification.parquet")
+    row = spark.read.parquet(f"{path}/_load_audit.parquet").first()
+    checks = spark.read.parquet(f"{path}/_load_verification.parquet").collect()
+    log.info("load %s: %s; %s", path, row.asDict() if row else {},
+             ", ".join(f"{c['check_name']}={c['value']} {c['status']}" for c in checks))
+
+
+def load_report(spark: SparkSession, snapshot_path: str) -> tuple[DataFrame, DataFrame]:
+    """The audit counts and the size checks a load stored with its snapshot."""
+    return (spark.read.parquet(f"{snapshot_path}/_load_audit.parquet"),
+            spark.read.parquet(f"{snapshot_path}/_load_verification.parquet"))
+
+
 def _labels(typed: DataFrame) -> dict[str, DataFrame]:
     """Per dimension, ``(label, records)`` of the batch, from one pass over it.
 
@@ -150,6 +174,7 @@ def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store
             release_labels(labels)
         _maybe_stop(stop_after, "dimensions")
         _write_facts(spark, incoming_facts(typed, dims), path)
+        _write_report(spark, typed, path)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
@@ -191,6 +216,7 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
             release_labels(all_labels)
         _maybe_stop(stop_after, "dimensions")
         _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
+        _write_report(spark, typed, path)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
@@ -313,3 +339,31 @@ def run_salary_percentile_from_raw(spark: SparkSession, base_dir: str, store_roo
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "star"))
     star = first_load(spark, *read_exports(spark, base_dir), store)
     return salary_percentile(star["response_facts"], star["country_dim"])
+
+
+def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | None = None,
+               legacy_csv: str | None = None, batch_id: str | None = None) -> dict[str, DataFrame]:
+    """Load headed CSV exports (either layout, or both) into the store's star.
+
+    Files are read as all-text rows with the header's own column names; the
+    load is then an ``incremental_load`` (into an empty star it numbers every
+    dimension from 1, as a first load does).
+    """
+    from pollstar.sources.csv import read_csv
+
+    def frame(path):
+        header = spark.read.options(header="true").csv(path).columns
+        cols = [c.lstrip("\ufeff") for c in header if c != "source_file"]
+        return read_csv(spark, path, cols)
+
+    cur = frame(current_csv) if current_csv else None
+    leg = frame(legacy_csv) if legacy_csv else None
+    if cur is None and leg is None:
+        raise ValueError("give at least one CSV location")
+    cur = cur if cur is not None else leg.limit(0)
+    leg = leg if leg is not None else cur.limit(0)
+    for name in ("line_no", "exported_at"):
+        cur = cur.withColumn(name, F.col(name).cast("bigint" if name == "line_no" else "timestamp"))
+        leg = leg.withColumn(name, F.col(name).cast("bigint" if name == "line_no" else "timestamp"))
+    bid = batch_id or batch_identity("csv", current_csv or "", legacy_csv or "")
+    return incremental_load(spark, cur, leg, store, bid)

@@ -139,7 +139,11 @@ def response_history(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def load_audit(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Records read, accepted and skipped by reason; distinct respondents and labels."""
-    records = classify(survey_records(current, legacy))
+    return audit_counts(classify(survey_records(current, legacy)))
+
+
+def audit_counts(records: DataFrame) -> DataFrame:
+    """One row of load counts over classified records (see ``load_audit``)."""
     counts = records.agg(
         F.count(F.lit(1)).alias("records_read"),
         F.count_if(F.col("accepted")).alias("accepted"),

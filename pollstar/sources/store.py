@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pollstar.schema import STAR_SCHEMAS
 from pollstar.sources.tables import read_star
 
 COMMIT_SCHEMA = T.StructType([
@@ -82,3 +83,20 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         row = commits[-1] if version is None else next(r for r in commits if r["version"] == version)
         return read_star(self.spark, row["path"])
+
+
+def create_star_schema(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Write the four star tables empty, with their declared types and column comments."""
+    for name, schema in STAR_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+    return read_star(spark, path)
+
+
+def empty_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """A store whose version 0 is an empty star, ready for incremental loads."""
+    store = SnapshotStore(spark, root)
+    if not store.commits():
+        path = store.snapshot_path(0)
+        create_star_schema(spark, path)
+        store.commit(0, "empty", path)
+    return store

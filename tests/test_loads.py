@@ -128,3 +128,21 @@ def test_stream_ingest_matches_batch_load(spark, small, scratch):
     ingest.streaming_ingest(spark, ingest.export_stream(spark, land["current"], land["legacy"]), store,
                             f"{scratch}/ckpt", f"{scratch}/answers")
     assert store.latest()["version"] == version
+
+
+def test_csv_etl_into_empty_star_equals_first_load(spark, small, scratch):
+    from pollstar.sources.csv import write_per_source_file
+    from pollstar.sources.store import empty_store
+    current, legacy = read_exports(spark, small)
+    write_per_source_file(current, f"{scratch}/csv/current")
+    write_per_source_file(legacy, f"{scratch}/csv/legacy")
+    store = empty_store(spark, f"{scratch}/etl")
+    etl = L.survey_etl(spark, store, f"{scratch}/csv/current", f"{scratch}/csv/legacy")
+    first = L.first_load(spark, current, legacy, _store(spark, f"{scratch}/first"))
+    for t in ("country_dim", "employment_dim", "dev_type_dim", "response_facts"):
+        assert Counter(rows_of(etl[t])) == Counter(rows_of(first[t]))
+    audit, checks = L.load_report(spark, store.latest()["path"])
+    a = audit.first()
+    assert a["records_read"] == current.count() + legacy.count()
+    assert {r["check_name"] for r in checks.collect()} == {
+        "countries", "facts", "employment_types", "developer_types", "facts_with_salary"}
