@@ -349,21 +349,13 @@ def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | Non
     load is then an ``incremental_load`` (into an empty star it numbers every
     dimension from 1, as a first load does).
     """
-    from pollstar.sources.csv import read_csv
+    from pollstar.sources.csv import read_survey_csv
 
-    def frame(path):
-        header = spark.read.options(header="true").csv(path).columns
-        cols = [c.lstrip("\ufeff") for c in header if c != "source_file"]
-        return read_csv(spark, path, cols)
-
-    cur = frame(current_csv) if current_csv else None
-    leg = frame(legacy_csv) if legacy_csv else None
+    cur = read_survey_csv(spark, current_csv) if current_csv else None
+    leg = read_survey_csv(spark, legacy_csv) if legacy_csv else None
     if cur is None and leg is None:
         raise ValueError("give at least one CSV location")
     cur = cur if cur is not None else leg.limit(0)
     leg = leg if leg is not None else cur.limit(0)
-    for name in ("line_no", "exported_at"):
-        cur = cur.withColumn(name, F.col(name).cast("bigint" if name == "line_no" else "timestamp"))
-        leg = leg.withColumn(name, F.col(name).cast("bigint" if name == "line_no" else "timestamp"))
     bid = batch_id or batch_identity("csv", current_csv or "", legacy_csv or "")
     return incremental_load(spark, cur, leg, store, bid)
