@@ -64,7 +64,14 @@ def value_positions(df: DataFrame, groups: list[str], value: str, descending: bo
         keyed = counts.join(F.broadcast(bounds), groups, "left").withColumn(
             "_bucket", F.coalesce(F.size(F.filter("_b", lambda b: b < F.col(value))), F.lit(0))).drop("_b")
     else:
-        keyed = counts.withColumn("_bucket", F.lit(0))
+        # No group needs splitting: one window per group over its distinct values.
+        w_prev = (Window.partitionBy(*groups).orderBy(F.col(value).asc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        below = F.coalesce(F.sum("ties").over(w_prev), F.lit(0))
+        n = F.sum("ties").over(Window.partitionBy(*groups))
+        before = (n - below - F.col("ties")) if descending else below
+        return counts.select(*groups, value, "ties", before.cast("bigint").alias("before"),
+                             n.cast("bigint").alias("group_n"))
     w_local = (Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).asc())
                .rowsBetween(Window.unboundedPreceding, -1))
     local = keyed.withColumn("_loc", F.coalesce(F.sum("ties").over(w_local), F.lit(0)))

@@ -211,7 +211,7 @@ def late_submissions(current: DataFrame, delay_days: int = 3) -> DataFrame:
     """Per current export file: records, late ones, ones without time, largest lag."""
     pos = distinct_positions(current.select("source_file", "line_no", "exported_at", "submitted_at"))
     lag_hours = (F.unix_micros("exported_at") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)
-    cutoff = F.col("exported_at") - F.make_interval(days=F.lit(delay_days))
+    cutoff = F.col("exported_at") - F.make_dt_interval(days=F.lit(delay_days))
     return pos.groupBy("source_file").agg(
         F.max("exported_at").alias("exported_at"),
         F.count(F.lit(1)).alias("records"),

@@ -22,7 +22,7 @@ from pollstar.operators.quality import star_violations
 from pollstar.operators.ranking import least_at_half
 from pollstar.plans.analyses import SALARY, YEARS, salary_rows
 from pollstar.schema import DIMENSIONS, FACT_COLUMNS, MIN_COUNTRIES, MIN_FACTS
-from pollstar.session import new_work_dir
+from pollstar.session import new_work_dir, shared_dir
 from pollstar.sources import read_star, read_table
 
 
@@ -217,6 +217,7 @@ def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFram
     users = rows.select(F.explode("items").alias("technology")).groupBy("technology").agg(
         F.count(F.lit(1)).alias("users"))
     vocab = users.withColumn("idx", (F.row_number().over(Window.orderBy("technology")) - 1).cast("int"))
+    shared_dir(facts.sparkSession)  # checkpoints go to the session's shared folder
     vocab = vocab.checkpoint()
     size = vocab.count()
     indexed = (rows.withColumn("rid", F.monotonically_increasing_id())

@@ -37,6 +37,11 @@ LEGACY_SCHEMA = T.StructType(
         "LanguageWorkedWith", "LanguageWantToWorkWith", "Age", "EdLevel", "MainBranch")])
 
 
+def utc_date(col: str):
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def export_stream(spark: SparkSession, current_dir: str | None, legacy_dir: str | None,
                   files_per_trigger: int = 1) -> DataFrame:
     """Canonical records of the files landing in either folder, as one stream."""
@@ -139,11 +144,11 @@ def streaming_daily_submissions(spark: SparkSession, records: DataFrame, out_dir
         if prev is None:
             late = F.col("submitted_at").isNull()
         else:
-            watermark = F.lit(prev) - F.make_interval(days=F.lit(delay_days))
+            watermark = F.lit(prev) - F.make_dt_interval(days=F.lit(delay_days))
             late = F.col("submitted_at").isNull() | (F.col("submitted_at") < watermark)
         b.where(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch={epoch}")
         (b.where(~late & F.col("country").isNotNull())
-         .groupBy(F.to_date("submitted_at").alias("submit_date"), "country")
+         .groupBy(utc_date("submitted_at").alias("submit_date"), "country")
          .agg(F.count(F.lit(1)).alias("responses"))
          .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={epoch}"))
         b.agg(F.max("submitted_at").alias("max_submitted")).write.mode("overwrite").parquet(
