@@ -90,14 +90,15 @@ def _write_dims(spark: SparkSession, dims: dict[str, DataFrame], path: str) -> d
     for name, dim in dims.items():
         table = DIMENSIONS[name][1]
         # Dimensions are small: one file each keeps later broadcasts cheap.
-        _typed_star(as_table(dim, name), table).coalesce(1).write.mode("overwrite").parquet(
+        _typed_star(as_table(dim, name), table).coalesce(1).write.mode("errorifexists").parquet(
             f"{path}/{table}.parquet")
         out[name] = read_table(spark, path, table)
     return out
 
 
 def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
-    _typed_star(facts, "response_facts").write.mode("overwrite").parquet(f"{path}/response_facts.parquet")
+    _typed_star(facts, "response_facts").write.mode("errorifexists").parquet(
+        f"{path}/response_facts.parquet")
     return read_table(spark, path, "response_facts")
 
 
@@ -106,9 +107,9 @@ def _write_report(spark: SparkSession, typed: DataFrame, path: str) -> None:
     from pollstar.plans.raw import audit_counts
     from pollstar.plans.reports import load_verification
     audit = audit_counts(typed)
-    audit.coalesce(1).write.mode("overwrite").parquet(f"{path}/_load_audit.parquet")
+    audit.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_audit.parquet")
     verification = load_verification(read_star(spark, path))
-    verification.coalesce(1).write.mode("overwrite").parquet(f"{path}/_load_verification.parquet")
+    verification.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_verification.parquet")
     row = spark.read.parquet(f"{path}/_load_audit.parquet").first()
     checks = spark.read.parquet(f"{path}/_load_verification.parquet").collect()
     log.info("load %s: %s; %s", path, row.asDict() if row else {},

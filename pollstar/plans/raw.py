@@ -85,8 +85,8 @@ def quarantine_rows(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def reject_invalid_responses(current: DataFrame, legacy: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rejected records to ``quarantine_path`` and return every decision."""
-    write_table(quarantine_rows(current, legacy), quarantine_path, "overwrite")
+    """Write rejected records to the new folder ``quarantine_path`` and return every decision."""
+    write_table(quarantine_rows(current, legacy), quarantine_path)
     return acceptance(current, legacy)
 
 

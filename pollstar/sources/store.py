@@ -4,7 +4,7 @@ A load never overwrites the tables it reads.  It writes the next snapshot to
 a new folder and then appends one row to the commit log; readers always take
 the newest committed snapshot, so they see the old star or the new one, never
 a mix.  A load that is stopped before its commit leaves only an unpublished
-folder, which the next attempt of the same batch overwrites.  The log is a
+folder; the next attempt of the same batch writes a new one.  The log is a
 Parquet dataset written through Spark, so the store works on any file system
 Spark can write to.
 """
@@ -12,6 +12,7 @@ Spark can write to.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,7 +56,12 @@ class SnapshotStore:
         return next((r for r in self.commits() if r["batch_id"] == batch_id), None)
 
     def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+        """A new folder for one attempt at writing ``version``.
+
+        Every attempt writes to its own folder, so nothing is ever overwritten;
+        the commit log names the folder that was published.
+        """
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def next_version(self) -> int:
         last = self.latest()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -72,6 +73,52 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+class EpochOutput:
+    """Per-batch outputs of a ``foreachBatch`` sink, published by a commit log.
+
+    A batch's tables are written to a new folder and then one row naming that
+    folder is appended to ``<root>/_commits``.  A batch replayed after a restart
+    finds its commit and is skipped, so nothing is written twice and nothing
+    is overwritten; folders of attempts that never committed are ignored.
+    """
+
+    SCHEMA = T.StructType([T.StructField("epoch", T.LongType(), False),
+                           T.StructField("path", _S, False)])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        try:
+            rows = self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return {}
+        return {r["epoch"]: r["path"] for r in rows}
+
+    def publish(self, epoch: int, tables: dict[str, DataFrame]) -> bool:
+        """Write ``tables`` for ``epoch`` unless it is already committed."""
+        if epoch in self.committed():
+            return False
+        path = f"{self.root}/e{epoch:010d}-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        (self.spark.createDataFrame([(epoch, path)], self.SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_commits"))
+        return True
+
+    def read(self, name: str, schema: T.StructType, epochs=None) -> DataFrame:
+        """Union of ``name`` over the committed batches (all, or those in ``epochs``)."""
+        paths = [p for e, p in sorted(self.committed().items()) if epochs is None or e in epochs]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{p}/{name}" for p in paths])
+
+    def latest(self, name: str, schema: T.StructType) -> DataFrame:
+        done = self.committed()
+        return self.read(name, schema, {max(done)} if done else set())
+
+
 # -- quarantine ------------------------------------------------------------------------------
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -88,11 +135,13 @@ def streaming_quarantine(spark: SparkSession, records: DataFrame, out_dir: str,
                 .select("source_file", "line_no", "reject_reason", "response_id_text", "country")
                 .dropDuplicates(["source_file", "line_no"]))
 
+    out = EpochOutput(spark, out_dir)
+
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={epoch}")
+        out.publish(epoch, {"quarantine": batch})
 
     _run(rejected, sink, checkpoint)
-    return _read_or_empty(spark, out_dir, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
+    return out.read("quarantine", QUARANTINE_SCHEMA)
 
 
 # -- running counts per country --------------------------------------------------------------
@@ -110,15 +159,16 @@ def streaming_country_counts(spark: SparkSession, records: DataFrame, out_dir: s
                    .agg(F.count(F.lit(1)).alias("records")))
     per_people = (accepted.dropDuplicates(["country", "response_id"]).groupBy("country")
                   .agg(F.count(F.lit(1)).alias("respondents")))
+    latest = []
     for name, agg in (("records", per_records), ("respondents", per_people)):
-        def sink(batch: DataFrame, epoch: int, name=name) -> None:
-            batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={epoch}")
+        out = EpochOutput(spark, f"{out_dir}/{name}")
+
+        def sink(batch: DataFrame, epoch: int, out=out, name=name) -> None:
+            out.publish(epoch, {name: batch})
+
         _run(agg, sink, f"{checkpoint}/{name}", mode="complete")
-    latest = []
-    for name in ("records", "respondents"):
-        df = spark.read.parquet(f"{out_dir}/{name}")
-        last = df.agg(F.max("epoch")).first()[0]
-        latest.append(df.where(F.col("epoch") == last).drop("epoch", "batch"))
+        schema = T.StructType([T.StructField("country", _S), T.StructField(name, T.LongType())])
+        latest.append(out.latest(name, schema))
     return latest[0].join(latest[1], "country").select("country", "records", "respondents")
 
 
@@ -135,28 +185,31 @@ def streaming_daily_submissions(spark: SparkSession, records: DataFrame, out_dir
     """
     rows = records.select("source_file", "line_no", "submitted_at", clean_text("country").alias("country"))
 
+    out = EpochOutput(spark, out_dir)
+    marks_schema = T.StructType([T.StructField("max_submitted", T.TimestampType())])
+    counts_schema = T.StructType([T.StructField("submit_date", T.DateType()), T.StructField("country", _S),
+                                  T.StructField("responses", T.LongType())])
+
     def sink(batch: DataFrame, epoch: int) -> None:
-        marks = _read_or_empty(spark, f"{out_dir}/marks",
-                               T.StructType([T.StructField("max_submitted", T.TimestampType()),
-                                             T.StructField("batch", T.LongType())]))
-        prev = marks.where(F.col("batch") < epoch).agg(F.max("max_submitted")).first()[0]
+        if epoch in out.committed():
+            return
+        earlier = {e for e in out.committed() if e < epoch}
+        prev = out.read("marks", marks_schema, earlier).agg(F.max("max_submitted")).first()[0]
         b = distinct_positions(batch).persist()
         if prev is None:
             late = F.col("submitted_at").isNull()
         else:
             watermark = F.lit(prev) - F.make_dt_interval(days=F.lit(delay_days))
             late = F.col("submitted_at").isNull() | (F.col("submitted_at") < watermark)
-        b.where(late).write.mode("overwrite").parquet(f"{out_dir}/late/batch={epoch}")
-        (b.where(~late & F.col("country").isNotNull())
-         .groupBy(utc_date("submitted_at").alias("submit_date"), "country")
-         .agg(F.count(F.lit(1)).alias("responses"))
-         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={epoch}"))
-        b.agg(F.max("submitted_at").alias("max_submitted")).write.mode("overwrite").parquet(
-            f"{out_dir}/marks/batch={epoch}")
+        counts = (b.where(~late & F.col("country").isNotNull())
+                  .groupBy(utc_date("submitted_at").alias("submit_date"), "country")
+                  .agg(F.count(F.lit(1)).alias("responses")))
+        out.publish(epoch, {"late": b.where(late), "counts": counts,
+                            "marks": b.agg(F.max("submitted_at").alias("max_submitted"))})
         b.unpersist()
 
     _run(rows, sink, checkpoint)
-    counts = spark.read.parquet(f"{out_dir}/counts")
+    counts = out.read("counts", counts_schema)
     return (counts.groupBy("submit_date", "country").agg(F.sum("responses").cast("bigint").alias("responses")))
 
 
@@ -217,7 +270,7 @@ def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotSto
         _write_facts(spark, facts, path)
         new_pos = (old_pos.join(incoming.select("response_id"), "response_id", "left_anti")
                    .unionByName(incoming.select("response_id", *FILE_ORDER)))
-        new_pos.write.mode("overwrite").parquet(f"{path}/{POSITIONS}.parquet")
+        new_pos.write.mode("errorifexists").parquet(f"{path}/{POSITIONS}.parquet")
 
         countries = as_table(read_table(spark, path, "country_dim").select(
             F.col("country_id").alias("id"), F.col("country").alias("label")), "country")
@@ -229,7 +282,7 @@ def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotSto
         counts = (old_counts.unionByName(delta).groupBy("country", "technology")
                   .agg(F.sum("usage_count").cast("bigint").alias("usage_count"))
                   .where(F.col("usage_count") > 0))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/{TECH_COUNTS}.parquet")
+        counts.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{TECH_COUNTS}.parquet")
         store.commit(version, batch_id, path)
         incoming.unpersist()
     finally:
@@ -245,14 +298,16 @@ def top_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
 def streaming_ingest(spark: SparkSession, records: DataFrame, store: SnapshotStore, checkpoint: str,
                      answers_dir: str | None = None) -> SnapshotStore:
     """Keep the star current from the stream; optionally publish top technologies per batch."""
+    answers = EpochOutput(spark, answers_dir) if answers_dir else None
+
     def sink(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        apply_stream_batch(spark, batch, store, f"stream-batch-{epoch}")
-        if answers_dir:
+        # The checkpoint names the stream, so two streams into one store never share batch ids.
+        apply_stream_batch(spark, batch, store, f"stream:{checkpoint}:{epoch}")
+        if answers is not None:
             latest = store.latest()["path"]
-            top = top_from_counts(spark.read.parquet(f"{latest}/{TECH_COUNTS}.parquet"))
-            top.write.mode("overwrite").parquet(f"{answers_dir}/batch={epoch}")
+            answers.publish(epoch, {"top": top_from_counts(spark.read.parquet(f"{latest}/{TECH_COUNTS}.parquet"))})
 
     _run(records, sink, checkpoint)
     return store
@@ -262,7 +317,10 @@ def facts_with_labels(tables: dict[str, DataFrame]) -> DataFrame:
     return profile_view(tables).drop("has_dangling_key")
 
 
+TOP_SCHEMA = T.StructType([T.StructField("country", _S), T.StructField("technology", _S),
+                           T.StructField("usage_count", T.LongType()), T.StructField("technology_rank", T.LongType())])
+
+
 def latest_answer(spark: SparkSession, answers_dir: str) -> DataFrame:
-    df = spark.read.parquet(answers_dir)
-    last = df.agg(F.max("batch")).first()[0]
-    return df.where(F.col("batch") == last).drop("batch").orderBy("country", "technology_rank")
+    """The top-technologies answer published after the newest committed batch."""
+    return EpochOutput(spark, answers_dir).latest("top", TOP_SCHEMA).orderBy("country", "technology_rank")
