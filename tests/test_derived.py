@@ -196,3 +196,37 @@ def test_stream_daily_submissions(spark, scratch):
         seen_max = m if seen_max is None else max(seen_max, m or seen_max)
     assert Counter({(k[0].isoformat(), k[1]): len(v) for k, v in expected.items()}) == \
         Counter({(r[0] if isinstance(r[0], str) else r[0].isoformat(), r[1]): r[2] for r in got})
+
+
+def test_stream_restart_with_more_files(spark, scratch):
+    """Files landing after a stop are picked up by the restarted stream; nothing repeats."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    df = spark.read.parquet(f"{d}/survey_export.parquet")
+    files = [r[0] for r in df.groupBy("source_file").agg(F.min("exported_at").alias("t"))
+             .orderBy("t", "source_file").collect()]
+    assert len(files) >= 2
+    land = f"{scratch}/land/current"
+
+    def deliver(i, f):
+        df.where(F.col("source_file") == f).coalesce(1).write.parquet(f"{land}/{i:04d}")
+
+    def run():
+        stream = ingest.export_stream(spark, f"{land}/*", None)
+        q = ingest.streaming_quarantine(spark, stream, f"{scratch}/q", f"{scratch}/qc")
+        c = ingest.streaming_country_counts(spark, ingest.export_stream(spark, f"{land}/*", None),
+                                            f"{scratch}/c", f"{scratch}/cc")
+        return rows_of(q), rows_of(c)
+
+    deliver(0, files[0])
+    run()
+    for i, f in enumerate(files[1:], start=1):
+        deliver(i, f)
+    q_after, c_after = run()
+
+    fresh = f"{scratch}/fresh"
+    stream = ingest.export_stream(spark, f"{land}/*", None)
+    q_once = rows_of(ingest.streaming_quarantine(spark, stream, f"{fresh}/q", f"{fresh}/qc"))
+    c_once = rows_of(ingest.streaming_country_counts(spark, ingest.export_stream(spark, f"{land}/*", None),
+                                                     f"{fresh}/c", f"{fresh}/cc"))
+    assert Counter(q_after) == Counter(q_once) and len(q_after) == len(set(q_after))
+    assert Counter(c_after) == Counter(c_once)
