@@ -110,10 +110,7 @@ def _write_report(spark: SparkSession, typed: DataFrame, path: str) -> None:
     audit.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_audit.parquet")
     verification = load_verification(read_star(spark, path))
     verification.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_verification.parquet")
-    row = spark.read.parquet(f"{path}/_load_audit.parquet").first()
-    checks = spark.read.parquet(f"{path}/_load_verification.parquet").collect()
-    log.info("load %s: %s; %s", path, row.asDict() if row else {},
-             ", ".join(f"{c['check_name']}={c['value']} {c['status']}" for c in checks))
+    log.info("load report written to %s (_load_audit, _load_verification)", path)
 
 
 def load_report(spark: SparkSession, snapshot_path: str) -> tuple[DataFrame, DataFrame]:
@@ -184,7 +181,7 @@ def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store
 
 
 def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
-                     batch_id: str, stop_after: str | None = None) -> dict[str, DataFrame]:
+                     batch_id: str, stop_after: str | None = None, report: bool = True) -> dict[str, DataFrame]:
     """Upsert one batch into the newest committed star of ``store``.
 
     Stored dimension ids never change; unseen labels get ids after the stored
@@ -217,7 +214,8 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
             release_labels(all_labels)
         _maybe_stop(stop_after, "dimensions")
         _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
-        _write_report(spark, typed, path)
+        if report:
+            _write_report(spark, typed, path)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
@@ -245,7 +243,7 @@ def sequential_loads(spark: SparkSession, current: DataFrame, legacy: DataFrame,
     for layout, name in export_files(current, legacy):
         cur = current.where(F.col("source_file") == name) if layout == "current" else current.limit(0)
         leg = legacy.where(F.col("source_file") == name) if layout == "legacy" else legacy.limit(0)
-        tables = incremental_load(spark, cur, leg, store, batch_id=f"file:{layout}:{name}")
+        tables = incremental_load(spark, cur, leg, store, batch_id=f"file:{layout}:{name}", report=False)
     return tables
 
 
