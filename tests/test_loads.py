@@ -146,3 +146,24 @@ def test_csv_etl_into_empty_star_equals_first_load(spark, small, scratch):
     assert a["records_read"] == current.count() + legacy.count()
     assert {r["check_name"] for r in checks.collect()} == {
         "countries", "facts", "employment_types", "developer_types", "facts_with_salary"}
+
+
+def test_sequential_loads_number_labels_by_first_file(spark, small, scratch):
+    import pyarrow.parquet as pq
+    store = _store(spark, scratch, small)
+    members = rows_of(L.run_sequential_batch_loads(spark, small, store_root=store.root))
+    recs = brute.records(small)
+    order = sorted({(r["exported_at"], r["source_file"]) for r in recs})
+    expected = []
+    for dim, field, table, id_col, label_col in (
+            ("country", "country", "country_dim", "country_id", "country"),
+            ("employment", "employment", "employment_dim", "employment_id", "employment_type"),
+            ("developer_type", "developer_type", "dev_type_dim", "dev_type_id", "developer_type")):
+        ids = {r[label_col]: r[id_col] for r in pq.read_table(f"{small}/{table}.parquet").to_pylist()}
+        for _, f in order:
+            new = sorted({brute.clean(r[field]) for r in recs if r["source_file"] == f} - set(ids) - {None},
+                         key=lambda s: s.encode())
+            top = max(ids.values())
+            ids.update({label: top + i for i, label in enumerate(new, start=1)})
+        expected += [(dim, i, label) for label, i in ids.items()]
+    assert Counter(members) == Counter(expected)
