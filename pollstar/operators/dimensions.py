@@ -38,17 +38,28 @@ def max_id(stored: DataFrame, id_col: str) -> int:
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def merge_dimension(stored: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+def max_ids(stored: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest stored id of several dimensions, in one small job."""
+    from functools import reduce
+    parts = [df.agg(F.lit(name).alias("d"), F.max(F.col(id_col).cast("long")).alias("m"))
+             for name, (df, id_col) in stored.items()]
+    rows = reduce(lambda a, b: a.unionByName(b), parts).collect()
+    return {r["d"]: int(r["m"]) if r["m"] is not None else 0 for r in rows}
+
+
+def merge_dimension(stored: DataFrame, labels: DataFrame, id_col: str, label_col: str,
+                    offset: int | None = None) -> DataFrame:
     """Stored members unchanged plus unseen labels numbered after the stored max.
 
     ``labels`` has a ``label`` column (and optionally ``records``).  Returns
     ``id, label, is_new`` and ``records`` when given (0 for unused members).
-    Merging the same labels again adds nothing.
+    Merging the same labels again adds nothing.  ``offset`` (the stored
+    maximum id) may be given when it is already known.
     """
     has_records = "records" in labels.columns
     old = stored.select(F.col(id_col).cast("int").alias("id"), F.col(label_col).alias("label"))
     fresh = labels.join(old.select("label"), "label", "left_anti")
-    fresh = number_labels(fresh, max_id(stored, id_col))
+    fresh = number_labels(fresh, max_id(stored, id_col) if offset is None else offset)
     cols = ["id", "label", "is_new"] + (["records"] if has_records else [])
     kept = old.withColumn("is_new", F.lit(False))
     if has_records:

@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pollstar.operators.dimensions import (as_table, build_dimension, label_counts, lookup_ids,
-                                           merge_dimension)
+                                           max_ids, merge_dimension)
 from pollstar.operators.latest import distinct_positions, latest_per_key
 from pollstar.operators.quality import raw_violations
 from pollstar.operators.records import survey_records, typed_records
@@ -102,11 +102,29 @@ def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path, "response_facts")
 
 
-def _write_report(spark: SparkSession, typed: DataFrame, path: str) -> None:
-    """Store the load's audit counts and size checks next to the snapshot and log them."""
-    from pollstar.plans.raw import audit_counts
+def _write_report(spark: SparkSession, typed: DataFrame, labels: dict[str, DataFrame], path: str) -> None:
+    """Store the load's audit counts and size checks next to the snapshot.
+
+    The distinct label counts come from the batch's (kept) label sets, so the
+    audit adds one counting pass and one distinct-respondent shuffle.
+    """
+    from pollstar.operators.aggregates import one_row
     from pollstar.plans.reports import load_verification
-    audit = audit_counts(typed)
+    from pollstar.operators.records import BAD_ID, MISSING_ID_OR_COUNTRY
+    counts = typed.agg(
+        F.count(F.lit(1)).alias("records_read"),
+        F.count_if(F.col("accepted")).alias("accepted"),
+        F.count_if(~F.col("accepted")).alias("skipped"),
+        F.count_if(F.col("reject_reason") == MISSING_ID_OR_COUNTRY).alias("skipped_missing"),
+        F.count_if(F.col("reject_reason") == BAD_ID).alias("skipped_bad_id"))
+    respondents = (typed.where(F.col("accepted")).select("response_id").distinct()
+                   .agg(F.count(F.lit(1)).alias("respondents")))
+    per_dim = labels["_all"].groupBy("dimension").agg(F.count(F.lit(1)).alias("n"))
+    names = {"country": "countries", "employment": "employment_types", "developer_type": "developer_types"}
+    label_counts_row = per_dim.agg(*[F.max(F.when(F.col("dimension") == d, F.col("n"))).alias(o)
+                                     for d, o in names.items()])
+    row = one_row([counts, respondents, label_counts_row])
+    audit = row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in row.columns])
     audit.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_audit.parquet")
     verification = load_verification(read_star(spark, path))
     verification.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_verification.parquet")
@@ -168,11 +186,11 @@ def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store
         labels = _labels(typed)
         try:
             dims = _write_dims(spark, {n: build_dimension(l) for n, l in _dims_of(labels)}, path)
+            _maybe_stop(stop_after, "dimensions")
+            _write_facts(spark, incoming_facts(typed, dims), path)
+            _write_report(spark, typed, labels, path)
         finally:
             release_labels(labels)
-        _maybe_stop(stop_after, "dimensions")
-        _write_facts(spark, incoming_facts(typed, dims), path)
-        _write_report(spark, typed, path)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
@@ -206,16 +224,18 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
         all_labels = _labels(typed)
         try:
             merged = {}
+            tops = max_ids({n: (stored[DIMENSIONS[n][1]], DIMENSIONS[n][2]) for n in DIMENSIONS})
             for name, labels in _dims_of(all_labels):
                 _, table, id_col, label_col = DIMENSIONS[name]
-                merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
+                merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col,
+                                               offset=tops[name])
             dims = _write_dims(spark, merged, path)
+            _maybe_stop(stop_after, "dimensions")
+            _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
+            if report:
+                _write_report(spark, typed, all_labels, path)
         finally:
             release_labels(all_labels)
-        _maybe_stop(stop_after, "dimensions")
-        _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
-        if report:
-            _write_report(spark, typed, path)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")

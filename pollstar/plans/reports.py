@@ -43,22 +43,27 @@ def table_counts(star: dict[str, DataFrame]) -> DataFrame:
 
 def load_verification(star: dict[str, DataFrame], min_countries: int = MIN_COUNTRIES,
                       min_facts: int = MIN_FACTS) -> DataFrame:
-    """Five checks: two PASS/WARNING thresholds and three informational sizes."""
-    counts = table_counts(star)
-
-    def check(table, name, value_col="row_count", threshold=None):
-        v = F.col(value_col)
-        status = F.lit("INFO") if threshold is None else \
-            F.when(v > threshold, F.lit("PASS")).otherwise(F.lit("WARNING"))
-        return (counts.where(F.col("table_name") == table)
-                .select(F.lit(name).alias("check_name"), v.cast("bigint").alias("value"),
-                        status.alias("status")))
-
-    parts = [check("country_dim", "countries", threshold=min_countries),
-             check("response_facts", "facts", threshold=min_facts),
-             check("employment_dim", "employment_types"),
-             check("dev_type_dim", "developer_types"),
-             check("response_facts", "facts_with_salary", "with_salary")]
+    """Five checks: two PASS/WARNING thresholds and three informational sizes.
+
+    Each table is counted once; the fact table's pass yields two checks.
+    """
+    def threshold(v, limit):
+        return F.when(v > limit, F.lit("PASS")).otherwise(F.lit("WARNING"))
+
+    def sized(table, name, limit=None):
+        n = F.count(F.lit(1))
+        status = F.lit("INFO") if limit is None else threshold(n, limit)
+        return star[table].agg(F.lit(name).alias("check_name"), n.cast("bigint").alias("value"),
+                               status.alias("status"))
+
+    facts = star["response_facts"].agg(F.count(F.lit(1)).alias("n"), F.count(SALARY).alias("s"))
+    fact_checks = facts.select(F.explode(F.array(
+        F.struct(F.lit("facts").alias("check_name"), F.col("n").cast("bigint").alias("value"),
+                 threshold(F.col("n"), min_facts).alias("status")),
+        F.struct(F.lit("facts_with_salary").alias("check_name"), F.col("s").cast("bigint").alias("value"),
+                 F.lit("INFO").alias("status")))).alias("c")).select("c.*")
+    parts = [sized("country_dim", "countries", min_countries), fact_checks,
+             sized("employment_dim", "employment_types"), sized("dev_type_dim", "developer_types")]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -37,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     already have enough splits (the normal case for big tables) are returned
     unchanged, so no shuffle is added there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
