@@ -102,7 +102,8 @@ def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path, "response_facts")
 
 
-def _write_report(spark: SparkSession, typed: DataFrame, labels: dict[str, DataFrame], path: str) -> None:
+def _write_report(spark: SparkSession, typed: DataFrame, labels: dict[str, DataFrame], path: str,
+                  star: dict[str, DataFrame] | None = None) -> None:
     """Store the load's audit counts and size checks next to the snapshot.
 
     The distinct label counts come from the batch's (kept) label sets, so the
@@ -126,13 +127,20 @@ def _write_report(spark: SparkSession, typed: DataFrame, labels: dict[str, DataF
     row = one_row([counts, respondents, label_counts_row])
     audit = row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in row.columns])
     audit.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_audit.parquet")
-    verification = load_verification(read_star(spark, path))
+    verification = load_verification(star if star is not None else read_star(spark, path))
     verification.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_load_verification.parquet")
     log.info("load report written to %s (_load_audit, _load_verification)", path)
 
 
-def load_report(spark: SparkSession, snapshot_path: str) -> tuple[DataFrame, DataFrame]:
-    """The audit counts and the size checks a load stored with its snapshot."""
+def load_report(spark: SparkSession, snapshot) -> tuple[DataFrame, DataFrame]:
+    """The audit counts and the size checks a load stored with its snapshot.
+
+    ``snapshot_path`` is the folder of the load's fact table (``facts_path`` of
+    its commit, or ``path`` when the commit has none); a commit row is accepted too.
+    """
+    if not isinstance(snapshot, str):
+        snapshot = snapshot["facts_path"] or snapshot["path"]
+    snapshot_path = snapshot
     return (spark.read.parquet(f"{snapshot_path}/_load_audit.parquet"),
             spark.read.parquet(f"{snapshot_path}/_load_verification.parquet"))
 
@@ -204,7 +212,9 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
 
     Stored dimension ids never change; unseen labels get ids after the stored
     maximum in code-point order.  A batch id that is already committed returns
-    that snapshot without applying the batch again.
+    that snapshot without applying the batch again.  Each finished step (the
+    merged dimensions, then the facts) is recorded durably; a restart of the
+    same batch reuses recorded steps and does only the rest.
     """
     commits = store.commits()
     done = next((c for c in commits if c["batch_id"] == batch_id), None)
@@ -215,32 +225,47 @@ def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame,
     base = commits[-1]
     stored = store.read(base)
     version = base["version"] + 1
-    path = store.snapshot_path(version)
+    steps = store.progress(batch_id, version)
     # The parsed batch feeds the limit check, the labels and the facts; it is
     # kept (spilling to disk if needed) so the raw files are parsed once.
     typed = batch_records(current, legacy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_limits(typed)
-        all_labels = _labels(typed)
-        try:
+        if "dimensions" in steps:
+            dims_path = steps["dimensions"]
+            dims = {n: read_table(spark, dims_path, DIMENSIONS[n][1]) for n in DIMENSIONS}
+            all_labels = None
+        else:
+            check_limits(typed)
+            dims_path = store.attempt_path("v", version)
+            all_labels = _labels(typed)
             merged = {}
             tops = max_ids({n: (stored[DIMENSIONS[n][1]], DIMENSIONS[n][2]) for n in DIMENSIONS})
             for name, labels in _dims_of(all_labels):
                 _, table, id_col, label_col = DIMENSIONS[name]
                 merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col,
                                                offset=tops[name])
-            dims = _write_dims(spark, merged, path)
-            _maybe_stop(stop_after, "dimensions")
-            _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), path)
+            dims = _write_dims(spark, merged, dims_path)
+            store.record_progress(batch_id, version, "dimensions", dims_path)
+        _maybe_stop(stop_after, "dimensions")
+        if "facts" in steps:
+            facts_path = steps["facts"]
+        else:
+            facts_path = store.attempt_path("f", version)
+            _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), facts_path)
             if report:
-                _write_report(spark, typed, all_labels, path)
-        finally:
+                if all_labels is None:
+                    all_labels = _labels(typed)
+                star = {DIMENSIONS[n][1]: dims[n] for n in DIMENSIONS}
+                star["response_facts"] = read_table(spark, facts_path, "response_facts")
+                _write_report(spark, typed, all_labels, facts_path, star)
+            store.record_progress(batch_id, version, "facts", facts_path)
+        if all_labels is not None:
             release_labels(all_labels)
     finally:
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
-    store.commit(version, batch_id, path)
-    return read_star(spark, path)
+    store.commit(version, batch_id, dims_path, facts_path)
+    return store.read(store.find(batch_id))
 
 
 def export_files(current: DataFrame, legacy: DataFrame) -> list[tuple[str, str]]:

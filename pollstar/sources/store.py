@@ -14,18 +14,29 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pollstar.schema import STAR_SCHEMAS
-from pollstar.sources.tables import read_star
+from pollstar.sources.tables import read_star, read_table
+
+DIM_TABLES = ("country_dim", "employment_dim", "dev_type_dim")
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType(), False),
     T.StructField("batch_id", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    # Folder of the fact table when it was written apart from the dimensions.
+    T.StructField("facts_path", T.StringType(), True),
+])
+
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("version", T.IntegerType(), False),
+    T.StructField("step", T.StringType(), False),
+    T.StructField("path", T.StringType(), False),
 ])
 
 
@@ -67,12 +78,32 @@ class SnapshotStore:
         last = self.latest()
         return 0 if last is None else last["version"] + 1
 
-    def commit(self, version: int, batch_id: str, path: str) -> None:
-        """Publish ``path`` as ``version``: one appended row in the log."""
-        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def commit(self, version: int, batch_id: str, path: str, facts_path: str | None = None) -> None:
+        """Publish ``path`` (and ``facts_path``) as ``version``: one appended row in the log."""
+        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), facts_path)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
 
+    # -- progress of a load that has not committed yet --------------------------------------
+
+    def progress(self, batch_id: str, version: int) -> dict[str, str]:
+        """Steps of ``batch_id`` finished for ``version``: step name -> folder."""
+        try:
+            rows = (self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
+                    .where((F.col("batch_id") == batch_id) & (F.col("version") == version)).collect())
+        except AnalysisException:
+            return {}
+        return {r["step"]: r["path"] for r in rows}
+
+    def record_progress(self, batch_id: str, version: int, step: str, path: str) -> None:
+        """Durably note that ``step`` of ``batch_id`` is complete in ``path``."""
+        (self.spark.createDataFrame([(batch_id, version, step, path)], PROGRESS_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_progress"))
+
+    def attempt_path(self, kind: str, version: int) -> str:
+        """A new folder for one attempt at one step of ``version``."""
+        return f"{self.root}/{kind}{version:06d}-{uuid.uuid4().hex[:12]}"
+
     def seed(self, base_dir: str, batch_id: str = "seed") -> None:
         """Register existing star tables (not copied) as version 0 of an empty store."""
         if not self.commits():
@@ -80,7 +111,10 @@ class SnapshotStore:
 
     def read(self, commit) -> dict[str, DataFrame]:
         """The star tables of one commit row (as returned by ``commits()``)."""
-        return read_star(self.spark, commit["path"])
+        tables = read_star(self.spark, commit["path"]) if not commit["facts_path"] else {
+            **{t: read_table(self.spark, commit["path"], t) for t in DIM_TABLES},
+            "response_facts": read_table(self.spark, commit["facts_path"], "response_facts")}
+        return tables
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         """The star tables of ``version`` (default: newest committed)."""
@@ -88,7 +122,7 @@ class SnapshotStore:
         if not commits:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         row = commits[-1] if version is None else next(r for r in commits if r["version"] == version)
-        return read_star(self.spark, row["path"])
+        return self.read(row)
 
 
 def create_star_schema(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -77,7 +77,7 @@ def test_load_counts(spark, tiny_star):
     assert dims["country_dim"] == [(1, "Chile"), (2, "Kenya"), (3, "NA"), (4, "Nepal")]
     assert [r[1] for r in dims["employment_dim"]] == ["Full-time", "NA", "Part-time", "Retired", "Student"]
     assert [r[1] for r in dims["dev_type_dim"]] == ["Backend", "Backend;Data", "Data", "Ghost", "NA"]
-    audit, checks = L.load_report(spark, store.latest()["path"])
+    audit, checks = L.load_report(spark, store.latest())
     a = audit.first()
     assert (a["records_read"], a["accepted"], a["skipped"]) == (12, 9, 3)
     assert {r["check_name"]: r["status"] for r in checks.collect()}["facts"] == "WARNING"

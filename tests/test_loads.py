@@ -81,8 +81,12 @@ def test_reload_and_restart_change_nothing(spark, small, scratch):
         with pytest.raises(L.LoadInterrupted):
             L.incremental_load(spark, *exports, other, "b1", stop_after=step)
         assert other.latest()["version"] == 0
+    recorded = other.progress("b1", 1)
+    assert set(recorded) == {"dimensions", "facts"}
     done = L.incremental_load(spark, *exports, other, "b1")
     assert Counter(rows_of(done["response_facts"])) == snap
+    final = other.latest()
+    assert (final["path"], final["facts_path"]) == (recorded["dimensions"], recorded["facts"])
 
 
 def test_limit_breach_writes_nothing(spark, small, scratch):
@@ -141,7 +145,7 @@ def test_csv_etl_into_empty_star_equals_first_load(spark, small, scratch):
     first = L.first_load(spark, current, legacy, _store(spark, f"{scratch}/first"))
     for t in ("country_dim", "employment_dim", "dev_type_dim", "response_facts"):
         assert Counter(rows_of(etl[t])) == Counter(rows_of(first[t]))
-    audit, checks = L.load_report(spark, store.latest()["path"])
+    audit, checks = L.load_report(spark, store.latest())
     a = audit.first()
     assert a["records_read"] == current.count() + legacy.count()
     assert {r["check_name"] for r in checks.collect()} == {
