@@ -51,15 +51,25 @@ def versions(positions: DataFrame, key: str) -> DataFrame:
     among the respondent's keys, computed with the skew-safe value positions,
     so even a respondent with a very large history is spread over tasks.
     """
-    from pollstar.operators.dimensions import bounded_broadcast
     from pollstar.operators.ranking import value_positions
 
     files = positions.select("exported_at", "source_file").distinct()
     numbered = files.withColumn("_file", F.row_number().over(Window.orderBy("exported_at", "source_file")))
-    keyed = (positions.join(bounded_broadcast(numbered), ["exported_at", "source_file"])
+    # One row per export file: adaptive execution broadcasts it on its measured size.
+    keyed = (positions.join(numbered, ["exported_at", "source_file"])
              .withColumn("_order", F.col("_file").cast("long") * F.lit(1 << 32) + F.col("line_no")))
+    # The keyed positions feed a size check and the positions: cut the lineage
+    # once (in the session's shared checkpoint folder) instead of recomputing it.
+    _ensure_checkpoint_dir(keyed)
+    keyed = keyed.checkpoint()
     pos = value_positions(keyed, [key], "_order")
     return (keyed.join(pos, [key, "_order"])
             .withColumn("version", F.col("before") + 1)
             .withColumn("is_current", F.col("version") == F.col("group_n"))
             .drop("_file", "_order", "before", "group_n", "ties"))
+
+
+def _ensure_checkpoint_dir(df: DataFrame) -> None:
+    """Make sure the session has its shared checkpoint folder (see ``session.shared_dir``)."""
+    from pollstar.session import shared_dir
+    shared_dir(df.sparkSession)

@@ -41,7 +41,8 @@ def value_positions(df: DataFrame, groups: list[str], value: str, descending: bo
     the bounds of such groups reach the driver), each range is summed in its
     own task, and the ranges' totals are chained by a second, tiny window.
     Exact counts are kept throughout: the bounds only decide which task a value
-    goes to.
+    goes to.  The input is read once for the size check and once for the
+    positions; callers with an expensive input checkpoint it first.
     """
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("ties"))
     grid = [i / _GRID for i in range(1, _GRID)]
