@@ -403,3 +403,34 @@ def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | Non
     leg = leg if leg is not None else cur.limit(0)
     bid = batch_id or batch_identity("csv", current_csv or "", legacy_csv or "")
     return incremental_load(spark, cur, leg, store, bid)
+
+
+def load_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+    """One row per committed snapshot: version, batch id, commit time, folders and audit counts.
+
+    Snapshots registered from existing tables (or created empty) carry no
+    audit counts.
+    """
+    from pollstar.sources.store import COMMIT_SCHEMA
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(store.log_path)
+    audits = []
+    for c in commits.select("version", "path", "facts_path").collect():
+        folder = c["facts_path"] or c["path"]
+        try:
+            audits.append(spark.read.parquet(f"{folder}/_load_audit.parquet")
+                          .withColumn("version", F.lit(c["version"])))
+        except Exception:
+            continue
+    history = commits.select("version", "batch_id", "committed_at", "path", "facts_path")
+    if audits:
+        from functools import reduce
+        history = history.join(reduce(lambda a, b: a.unionByName(b), audits), "version", "left")
+    return history.orderBy("version")
+
+
+def run_load_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Seed a store with the stored star, load both exports, and list the committed snapshots."""
+    store = _seeded_store(spark, base_dir, store_root)
+    batch = batch_identity(base_dir, "survey_export", "survey_export_legacy")
+    incremental_load(spark, *read_exports(spark, base_dir), store, batch)
+    return load_history(spark, store)

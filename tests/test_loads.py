@@ -171,3 +171,10 @@ def test_sequential_loads_number_labels_by_first_file(spark, small, scratch):
             ids.update({label: top + i for i, label in enumerate(new, start=1)})
         expected += [(dim, i, label) for label, i in ids.items()]
     assert Counter(members) == Counter(expected)
+
+
+def test_load_history_lists_commits_with_audits(spark, small, scratch):
+    hist = L.run_load_history(spark, small, store_root=f"{scratch}/hist").collect()
+    assert [r["version"] for r in hist] == [0, 1]
+    assert hist[0]["batch_id"] == "seed" and hist[0]["records_read"] is None
+    assert hist[1]["records_read"] == brute.records(small).__len__()
