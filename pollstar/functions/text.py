@@ -22,12 +22,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_text(c) -> Column:
+def clean_text(c, null_tokens: tuple[str, ...] = ()) -> Column:
     """Outer white space removed; an empty result (or null) becomes null.
 
-    Inner text, case and Unicode form are kept and 'NA' stays text.
+    Inner text, case and Unicode form are kept and 'NA' stays text unless it
+    is listed in ``null_tokens`` (answers to treat as missing, compared after
+    trimming).
     """
-    return F.nullif(F.trim(_col(c), F.lit(WHITE_SPACE)), F.lit(""))
+    cleaned = F.nullif(F.trim(_col(c), F.lit(WHITE_SPACE)), F.lit(""))
+    if null_tokens:
+        cleaned = F.when(~cleaned.isin(*null_tokens), cleaned)
+    return cleaned
 
 
 def strip_spaces(c) -> Column:

@@ -90,3 +90,15 @@ def test_verification_thresholds(spark, countries, facts, status):
             "response_facts": spark.range(facts).withColumn("converted_comp_yearly", F.lit(None))}
     got = {r.check_name: r.status for r in load_verification(star).collect()}
     assert got["countries"] == status and got["facts"] == status
+
+
+def test_null_tokens_opt_in(spark):
+    rows = _one(spark, ["NA", " NA ", "N/A", "x"], lambda d: d.select(clean_text("v", ("NA", "N/A")).alias("c")))
+    assert [r.c for r in rows] == [None, None, None, "x"]
+
+
+def test_repeated_survey_header_is_refused(spark, tmp_path):
+    from pollstar.sources.csv import read_survey_csv
+    (tmp_path / "a.csv").write_text("ResponseId,Country,country\n1,Chile,Peru\n")
+    with pytest.raises(ValueError):
+        read_survey_csv(spark, str(tmp_path))
