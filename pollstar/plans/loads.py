@@ -24,9 +24,9 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pollstar.operators.dimensions import (as_table, build_dimension, label_counts, lookup_ids,
-                                           max_ids, merge_dimension)
-from pollstar.operators.latest import distinct_positions, latest_per_key
+from pollstar.operators.dimensions import (as_table, build_dimension, lookup_ids, max_ids,
+                                           merge_dimension)
+from pollstar.operators.latest import latest_per_key
 from pollstar.operators.quality import raw_violations
 from pollstar.operators.records import survey_records, typed_records
 from pollstar.schema import DIMENSIONS, FACT_COLUMNS, STAR_SCHEMAS, TEXT_ATTRIBUTES

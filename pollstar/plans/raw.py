@@ -19,8 +19,7 @@ from pollstar.operators.dimensions import build_dimension, label_counts, merge_d
 from pollstar.operators.latest import distinct_positions, latest_per_key, versions
 from pollstar.operators.ranking import least_at_half
 from pollstar.operators.records import (BAD_ID, MISSING_ID_OR_COUNTRY, classify, clean_fields,
-                                        first_non_empty, resolve_headers, survey_records,
-                                        typed_records)
+                                        first_non_empty, survey_records, typed_records)
 from pollstar.schema import DIMENSIONS, FIELDS, FILE_ORDER, TEXT_ATTRIBUTES
 from pollstar.session import new_work_dir
 from pollstar.sources import read_exports, read_table
