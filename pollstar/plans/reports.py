@@ -171,50 +171,75 @@ PAIR_SCHEMA = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("
                             T.StructField("together", T.LongType())])
 
 
-def _gram_blocks(vocab_size: int, block: int):
-    """Per Arrow batch, co-occurrence counts as indicator-matrix products.
+def _gram_fn(vocab_size: int, block: int):
+    """Per-batch co-occurrence counts as indicator-matrix products.
 
     Rows become 0/1 indicator columns over the technology index; for each pair
     of column blocks the product X_i^T X_j counts rows holding both, so no pair
     rows are generated per respondent.  Only non-zero upper-triangle cells
-    leave the task.
+    leave the task.  (A closure, so tasks receive it by value.)
     """
-    def run(batches):
-        for pdf in batches:
-            idx = pdf["idx"]
-            lengths = idx.map(len).to_numpy()
-            if lengths.sum() == 0:
+    def gram(idx):
+        lengths = idx.map(len).to_numpy()
+        if lengths.sum() == 0:
+            return
+        rows = np.repeat(np.arange(len(idx)), lengths)
+        cols = np.concatenate([np.asarray(v, dtype=np.int64) for v in idx if len(v)])
+        for i0 in range(0, vocab_size, block):
+            mi = (cols >= i0) & (cols < i0 + block)
+            if not mi.any():
                 continue
-            rows = np.repeat(np.arange(len(idx)), lengths)
-            cols = np.concatenate([np.asarray(v, dtype=np.int64) for v in idx if len(v)])
-            for i0 in range(0, vocab_size, block):
-                mi = (cols >= i0) & (cols < i0 + block)
-                if not mi.any():
+            xi = np.zeros((len(idx), block), dtype=np.float32)
+            xi[rows[mi], cols[mi] - i0] = 1.0
+            for j0 in range(i0, vocab_size, block):
+                mj = (cols >= j0) & (cols < j0 + block)
+                if not mj.any():
                     continue
-                xi = np.zeros((len(idx), block), dtype=np.float32)
-                xi[rows[mi], cols[mi] - i0] = 1.0
-                for j0 in range(i0, vocab_size, block):
-                    mj = (cols >= j0) & (cols < j0 + block)
-                    if not mj.any():
-                        continue
-                    xj = np.zeros((len(idx), block), dtype=np.float32)
-                    xj[rows[mj], cols[mj] - j0] = 1.0
-                    g = xi.T @ xj
-                    a, b = np.nonzero(g)
-                    keep = (a + i0) < (b + j0)
-                    if keep.any():
-                        yield pd.DataFrame({"a": (a[keep] + i0).astype(np.int32),
-                                            "b": (b[keep] + j0).astype(np.int32),
-                                            "together": g[a[keep], b[keep]].astype(np.int64)})
+                xj = np.zeros((len(idx), block), dtype=np.float32)
+                xj[rows[mj], cols[mj] - j0] = 1.0
+                g = xi.T @ xj
+                a, b = np.nonzero(g)
+                keep = (a + i0) < (b + j0)
+                if keep.any():
+                    yield pd.DataFrame({"a": (a[keep] + i0).astype(np.int32),
+                                        "b": (b[keep] + j0).astype(np.int32),
+                                        "together": g[a[keep], b[keep]].astype(np.int64)})
+    return gram
+
+
+def _gram_blocks(vocab_size: int, block: int):
+    """``mapInPandas`` body for rows that already carry technology numbers (``idx``)."""
+    gram = _gram_fn(vocab_size, block)
+
+    def run(batches):
+        for pdf in batches:
+            yield from gram(pdf["idx"])
     return run
 
 
+def _gram_items(lookup, vocab_size: int, block: int):
+    """``mapInPandas`` body for rows of item lists, numbered with a broadcast vocabulary."""
+    gram = _gram_fn(vocab_size, block)
+
+    def run(batches):
+        numbers = lookup.value
+        for pdf in batches:
+            yield from gram(pdf["items"].map(lambda items: [numbers[t] for t in items]))
+    return run
+
+
+# Vocabularies up to this size are broadcast to the tasks as a lookup table;
+# larger ones are joined to the exploded items instead.
+MAX_BROADCAST_VOCABULARY = 200_000
+
+
 def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFrame:
     """Rows holding both technologies of each unordered pair, and the pair's lift.
 
-    Technologies are numbered once (a small sorted vocabulary), rows carry
-    their distinct item numbers, and per-batch indicator-matrix products are
-    summed with a map-side aggregated shuffle.
+    Technologies are numbered once (a sorted vocabulary, checkpointed), each
+    task numbers its rows' distinct items with the broadcast vocabulary (or,
+    for a very large vocabulary, a join), and per-batch indicator-matrix
+    products are summed with a map-side aggregated shuffle.
     """
     rows = facts.where(F.col("language_worked_with").isNotNull()).select(
         F.array_distinct(space_trimmed_items("language_worked_with")).alias("items"))
@@ -225,12 +250,18 @@ def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFram
     shared_dir(facts.sparkSession)  # checkpoints go to the session's shared folder
     vocab = vocab.checkpoint()
     size = vocab.count()
-    indexed = (rows.withColumn("rid", F.monotonically_increasing_id())
-               .select("rid", F.explode("items").alias("technology"))
-               .join(bounded_broadcast(vocab.select("technology", "idx")), "technology")
-               .groupBy("rid").agg(F.collect_list("idx").alias("idx")))
-    counts = (indexed.select("idx").mapInPandas(_gram_blocks(size, block), PAIR_SCHEMA)
-              .groupBy("a", "b").agg(F.sum("together").alias("together")))
+    if size <= MAX_BROADCAST_VOCABULARY:
+        # Each task numbers its rows' items itself: no explode and no regrouping shuffle.
+        lookup = facts.sparkSession.sparkContext.broadcast(
+            {r["technology"]: r["idx"] for r in vocab.select("technology", "idx").collect()})
+        partial = rows.mapInPandas(_gram_items(lookup, size, block), PAIR_SCHEMA)
+    else:
+        indexed = (rows.withColumn("rid", F.monotonically_increasing_id())
+                   .select("rid", F.explode("items").alias("technology"))
+                   .join(vocab.select("technology", "idx"), "technology")
+                   .groupBy("rid").agg(F.collect_list("idx").alias("idx")))
+        partial = indexed.select("idx").mapInPandas(_gram_blocks(size, block), PAIR_SCHEMA)
+    counts = partial.groupBy("a", "b").agg(F.sum("together").alias("together"))
     va = vocab.select(F.col("idx").alias("a"), F.col("technology").alias("tech_a"), F.col("users").alias("ua"))
     vb = vocab.select(F.col("idx").alias("b"), F.col("technology").alias("tech_b"), F.col("users").alias("ub"))
     return (counts.join(bounded_broadcast(va), "a").join(bounded_broadcast(vb), "b")
