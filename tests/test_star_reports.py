@@ -147,3 +147,31 @@ def test_raw_limits_found(spark, star):
              .where(F.col("line_no") < 0).collect()}
     assert found == {(-1, "label_too_long"), (-2, "age_too_long"), (-3, "text_too_long"),
                      (-4, "comp_overflow"), (-5, "years_overflow")}
+
+
+def test_fact_layout_keeps_rows_and_clusters(spark, star, tmp_path):
+    d, t = star
+    out = reports.clustered_facts(spark.read.parquet(f"{d}/response_facts.parquet"), str(tmp_path / "facts"))
+    _same(rows_of(out), [tuple(r.values()) for r in t["response_facts"]])
+    files = sorted((tmp_path / "facts").glob("part-*.parquet"))
+    firsts = [pq.read_table(f, columns=["country_id"]).column(0).to_pylist() for f in files]
+    firsts = [min(x for x in f if x is not None) for f in firsts if any(x is not None for x in f)]
+    assert firsts == sorted(firsts)
+
+
+def test_analysis_export_keeps_order_and_counts(spark, star, tmp_path):
+    import csv
+    from pollstar.plans import analyses
+    from pollstar.sources.csv import run_analysis_export
+    d, _ = star
+    counts = {r["analysis"]: r["row_count"] for r in run_analysis_export(spark, d, str(tmp_path / "out")).collect()}
+    for name, run in analyses.ANALYSES.items():
+        expected = run(spark, d).collect()
+        assert counts[name] == len(expected)
+        lines = []
+        for f in sorted((tmp_path / "out" / name).glob("part-*.csv")):
+            with open(f, newline="", encoding="utf-8") as fh:
+                rows = list(csv.reader(fh))
+            assert rows[0] == list(expected[0].asDict()) if expected else True
+            lines += rows[1:]
+        assert [r[0] for r in lines] == [str(e[0]) for e in expected]
