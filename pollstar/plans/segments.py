@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pollstar.functions import space_trimmed_items
@@ -28,13 +29,24 @@ def technology_terms(facts: DataFrame) -> DataFrame:
     return facts.select("response_id", F.array_distinct(F.concat(used, wanted)).alias("terms"))
 
 
-def assign_segments(facts: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20) -> DataFrame:
-    """``response_id, segment, terms`` for every fact row."""
+def assign_segments(facts: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 20,
+                    with_distance: bool = False) -> DataFrame:
+    """``response_id, segment, terms`` (and ``distance`` to the segment centre) for every fact row."""
     terms = technology_terms(facts)
     cv = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0).fit(terms)
     vectors = cv.transform(terms)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("response_id", "segment", "terms")
+    assigned = model.transform(vectors)
+    if not with_distance:
+        return assigned.select("response_id", "segment", "terms")
+    # k centres, one row each: joined to the rows by segment.
+    centres = facts.sparkSession.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
+        "segment int, centre array<double>")
+    diff = F.zip_with(vector_to_array("features"), "centre", lambda x, c: (x - c) * (x - c))
+    return (assigned.join(F.broadcast(centres), "segment")
+            .select("response_id", "segment", "terms",
+                    F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("distance")))
 
 
 def segment_profiles(assigned: DataFrame, top: int = 5) -> DataFrame:
@@ -60,5 +72,11 @@ def segment_profiles(assigned: DataFrame, top: int = 5) -> DataFrame:
             .orderBy(F.col("respondents").desc(), "segment"))
 
 
+def run_segment_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each respondent's segment and distance to the segment centre."""
+    facts = read_table(spark, base_dir, "response_facts")
+    return assign_segments(facts, with_distance=True).select("response_id", "segment", "distance")
+
+
 def run_respondent_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_profiles(assign_segments(read_table(spark, base_dir, "response_facts")))

@@ -230,3 +230,15 @@ def test_stream_restart_with_more_files(spark, scratch):
                                                      f"{fresh}/c", f"{fresh}/cc"))
     assert Counter(q_after) == Counter(q_once) and len(q_after) == len(set(q_after))
     assert Counter(c_after) == Counter(c_once)
+
+
+def test_segments_cover_every_row(spark, sf_dir):
+    from pollstar.plans import segments
+    facts = spark.read.parquet(f"{sf_dir}/response_facts.parquet")
+    assigned = segments.run_segment_assignments(spark, sf_dir)
+    assert assigned.count() == facts.count()
+    profiles = segments.run_respondent_segments(spark, sf_dir).collect()
+    assert sum(r["respondents"] for r in profiles) == facts.count()
+    assert all(r["distance"] >= 0 for r in assigned.select("distance").collect())
+    sizes = Counter(r["segment"] for r in assigned.select("segment").collect())
+    assert sorted(sizes.values()) == sorted(r["respondents"] for r in profiles)
