@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -86,14 +87,16 @@ def _typed_star(df: DataFrame, table: str) -> DataFrame:
 
 
 def _write_dims(spark: SparkSession, dims: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    out = {}
-    for name, dim in dims.items():
+    """Write the three dimensions as three concurrent Spark jobs (they are independent)."""
+    def write(name: str) -> None:
         table = DIMENSIONS[name][1]
         # Dimensions are small: one file each keeps later broadcasts cheap.
-        _typed_star(as_table(dim, name), table).coalesce(1).write.mode("errorifexists").parquet(
+        _typed_star(as_table(dims[name], name), table).coalesce(1).write.mode("errorifexists").parquet(
             f"{path}/{table}.parquet")
-        out[name] = read_table(spark, path, table)
-    return out
+
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        list(pool.map(write, dims))
+    return {name: read_table(spark, path, DIMENSIONS[name][1]) for name in dims}
 
 
 def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
