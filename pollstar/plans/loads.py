@@ -33,6 +33,7 @@ from pollstar.operators.records import survey_records, typed_records
 from pollstar.schema import DIMENSIONS, FACT_COLUMNS, STAR_SCHEMAS, TEXT_ATTRIBUTES
 from pollstar.session import new_work_dir
 from pollstar.sources import read_exports, read_star, read_table
+from pollstar.sources.tables import spread
 from pollstar.sources.store import SnapshotStore
 
 
@@ -48,8 +49,8 @@ class LoadInterrupted(RuntimeError):
 
 
 def batch_records(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Typed, classified records of both export layouts."""
-    return typed_records(survey_records(current, legacy))
+    """Typed, classified records of both export layouts (few-split scans spread over the cores)."""
+    return typed_records(survey_records(spread(current), spread(legacy)))
 
 
 def check_limits(typed: DataFrame, sample: int = 5) -> None:

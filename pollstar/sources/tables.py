@@ -25,15 +25,16 @@ def read_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def read_exports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """The current and the legacy export tables of a folder."""
-    return (spread(read_table(spark, base_dir, "survey_export")),
-            spread(read_table(spark, base_dir, "survey_export_legacy")))
+    return (read_table(spark, base_dir, "survey_export"),
+            read_table(spark, base_dir, "survey_export_legacy"))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan of few, large splits as many partitions as the cluster has cores.
 
-    Parsing raw records is CPU-bound; a table stored as a handful of large
-    row groups would otherwise be parsed by a handful of tasks.  Scans that
+    Used where a parsed batch is kept and read several times (loads): parsing
+    raw records is CPU-bound, and a table stored as a handful of large row
+    groups would otherwise be parsed by a handful of tasks.  Scans that
     already have enough splits (the normal case for big tables) are returned
     unchanged, so no shuffle is added there.
     """
