@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollstar.llm import decontamination, jaccard_join, licenses, mixing, quality, secret_scan, sharding, topk
+from pollstar.llm import decontamination, jaccard_join, licenses, mixing, passages, quality, repeated_strings, secret_scan, sharding, topk
 from pollstar.sources.tables import read_table
 
 #: Spans that every secret scan reports; the other kinds are checked tokens.
@@ -78,3 +78,16 @@ def run_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     placed = sharding.shard_slots(read_table(spark, base_dir, "documents"), 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its bytes, how many of them repeat earlier strings of 100 bytes, and a hash of the rest."""
+    cut = repeated_strings.remove_repeated_strings(read_table(spark, base_dir, "documents"), 100)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_near_duplicate_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document also has, with 80 % of their shingles or more."""
+    return passages.near_duplicate_passages(read_table(spark, base_dir, "documents"), words=50, similarity=0.8)

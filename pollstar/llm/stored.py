@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame
 
 from pollstar.session import new_work_dir
 
+#: Settings while a table is written: its shuffle files go as soon as it is complete,
+#: and batches for Python stay small however long the texts are.
+WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+           "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither repeat the work nor depend on any one executor.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    before = {name: spark.conf.get(name, None) for name in WRITING}
+    try:
+        for name, value in WRITING.items():
+            spark.conf.set(name, value)
+        df.write.parquet(path)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    return spark.read.schema(df.schema).parquet(path)

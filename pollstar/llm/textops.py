@@ -7,7 +7,10 @@ inside one.  Hashes are 64 bits wide and the same in every task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -92,3 +95,23 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     for j in range(k_here):
         out = mix(out * _U(_BASE) + words[j:j + n])
     return out
+
+
+def by_document(rows_of: Callable[..., tuple[np.ndarray, ...]], columns: list[str], at_once: int = 500_000) -> Callable:
+    """A ``mapInPandas`` function that calls ``rows_of`` with each input row and gathers the columns it returns."""
+    def gathered(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate(values) for name, values in zip(columns, zip(*parts, strict=True), strict=True)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, n = [], 0
+        for batch in batches:
+            for row in batch.itertuples(index=False, name=None):
+                parts.append(rows_of(*row))
+                n += len(parts[-1][0])
+                if n >= at_once:
+                    yield gathered(parts)
+                    parts, n = [], 0
+        if n:
+            yield gathered(parts)
+
+    return run
