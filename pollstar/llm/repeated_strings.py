@@ -88,7 +88,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")), "anchors")
     rows = stored(rows.join(shared, "anchor"), "stretches")
     known = _with_first(rows, "stretch")
-    whole = known.where("again").select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
+    whole = stored(known.where("again").select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")),
+                   "repeated-stretches")
     # First occurrences, also of stretches that occur once, are looked at string by string.
     new = (rows.where("varied").groupBy("stretch").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
            .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.count")).alias("parts")))
@@ -99,7 +100,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     strings = stored(texts.join(new, "doc_id").select("doc_id", "text", "parts")
                      .mapInPandas(by_document(ranked, ["rank", "doc_id", "start"]), "rank long, doc_id long, start int"), "strings")
-    single = _with_first(strings, "rank").where("again").select("doc_id", "start", (F.col("start") + length).alias("end"))
+    single = stored(_with_first(strings, "rank").where("again").select("doc_id", "start", (F.col("start") + length).alias("end")),
+                    "repeated-strings")
     return whole.unionAll(single)
 
 
