@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pollstar.llm.components import components
-from pollstar.llm.stored import stored
+from pollstar.llm.stored import in_parts, stored
 from pollstar.llm.textops import SPACED, mix, shingle_hashes, word_hashes
 
 #: Shingles of one side of a block comparison, on average, at most.
@@ -131,10 +131,13 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, doc_id: str =
 def _families(profiles: DataFrame) -> DataFrame:
     """set and family: sets joined by shared signatures."""
     signed = profiles.select("set", F.explode("signatures").alias("signature"))
-    shared = (signed.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
-              .select("signature", "a"))
-    pairs = signed.join(stored(shared, "signatures"), "signature").select("a", F.col("set").alias("b"))
-    return components(pairs).select(F.col("node").alias("set"), F.col("component").alias("family"))
+
+    def meet(signed: DataFrame) -> DataFrame:
+        shared = (signed.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
+                  .select("signature", "a"))
+        return signed.join(stored(shared, "signatures"), "signature").select("a", F.col("set").alias("b")).where("a <> b").distinct()
+
+    return components(in_parts(signed, "signature", meet, "families")).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
 
 def _family_links(texts: DataFrame, nodes: DataFrame, families: DataFrame, k: int, percent: int) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pollstar.session import new_work_dir
 
@@ -12,6 +16,20 @@ WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
            "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}
 
 
+#: Parts in which tables of one row per hash are brought together, one after the other.
+PARTS = 4
+
+
+def in_parts(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """Apply ``step`` to a quarter of all key values at a time and unite the results.
+
+    For steps that treat every key value on its own.  Only one part's shuffle
+    files exist at any time, so the disk space needed falls by as much.
+    """
+    return reduce(DataFrame.unionAll, [stored(step(rows.where(F.pmod(F.col(key), F.lit(PARTS)) == part)), purpose)
+                                       for part in range(PARTS)])
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
