@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.llm.stored import stored
+from pollstar.llm.stored import in_parts, stored
 from pollstar.llm.textops import by_document, mix, powers, prefix_hashes, span_hashes, utf8
 
 ANCHOR = 32
@@ -83,10 +83,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         anchor, stretch, start, count = stretches(utf8(text), length)
         return anchor.view(np.int64), stretch.view(np.int64), np.full(len(start), doc_id), start, count
 
-    rows = texts.mapInPandas(by_document(anchored, ["anchor", "stretch", "doc_id", "start", "count"]), "anchor long, stretch long, doc_id long, start int, count int")
-    shared = stored(rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
-                    .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")), "anchors")
-    rows = stored(rows.join(shared, "anchor"), "stretches")
+    def shared(rows: DataFrame) -> DataFrame:
+        anchors = (rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
+                   .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")))
+        return rows.join(stored(anchors, "shared-anchors"), "anchor").drop("anchor")
+
+    rows = stored(texts.mapInPandas(by_document(anchored, ["anchor", "stretch", "doc_id", "start", "count"]),
+                                    "anchor long, stretch long, doc_id long, start int, count int"), "anchors")
+    rows = in_parts(rows, "anchor", shared, "stretches")
     known = _with_first(rows, "stretch")
     whole = stored(known.where("again").select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")),
                    "repeated-stretches")
@@ -100,8 +104,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     strings = stored(texts.join(new, "doc_id").select("doc_id", "text", "parts")
                      .mapInPandas(by_document(ranked, ["rank", "doc_id", "start"]), "rank long, doc_id long, start int"), "strings")
-    single = stored(_with_first(strings, "rank").where("again").select("doc_id", "start", (F.col("start") + length).alias("end")),
-                    "repeated-strings")
+    single = in_parts(strings, "rank", lambda rows: _with_first(rows, "rank").where("again")
+                      .select("doc_id", "start", (F.col("start") + length).alias("end")), "repeated-strings")
     return whole.unionAll(single)
 
 
