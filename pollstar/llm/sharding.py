@@ -49,11 +49,14 @@ def _longs(values: list[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def _ranges(rows: DataFrame, n_ranges: int, total: int) -> DataFrame:
-    """Add ``range``: ranges in key order with about the same number of bytes each."""
-    rate = SAMPLED_PER_RANGE * n_ranges / max(total, 1)
+def _ranges(rows: DataFrame, n_ranges: int, count: int, total: int) -> DataFrame:
+    """Add ``range``: ranges in key order, none with many more bytes or rows than others.
+
+    A record's chance to be sampled is half by its share of bytes, half by its share of rows.
+    """
+    rate = SAMPLED_PER_RANGE * n_ranges / max(2 * total, 1)
     chance = F.pmod(F.xxhash64("tie", "key"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = F.floor(F.col("size") * rate + chance).cast("int")
+    drawn = F.floor((F.col("size") + total / max(count, 1)) * rate + chance).cast("int")
     sample = rows.select("key", drawn.alias("n")).where("n > 0").select(
         "key", F.explode(F.sequence(F.lit(1), F.col("n"))))
     shares = F.array(*[F.lit(i / n_ranges) for i in range(1, n_ranges)])
@@ -93,7 +96,7 @@ def place(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "tex
         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"),
         text_key(text).alias("key"), id_key(doc_id).alias("tie")), "shard-keys")
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    ranged = _ranges(rows, max(RANGES_PER_SHARD * shards, -(-count // RANGE_ROWS)), total)
+    ranged = _ranges(rows, max(RANGES_PER_SHARD * shards, -(-count // RANGE_ROWS)), count, total)
     ahead = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("range").agg(F.sum("size").alias("b"), F.count("*").alias("n"))
                .select("range", F.coalesce(F.sum("b").over(ahead), F.lit(0)).alias("b"),
