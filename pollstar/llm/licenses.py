@@ -111,8 +111,7 @@ def _words(sentence: Column) -> Column:
 
 def _identify(sentence: Column) -> Column:
     """Identifier of a licence sentence with its version, such as ``ApacheRef-2.0``; "Unknown" if it is none."""
-    known = F.element_at(F.filter(_constant(SENTENCES, "id", "words"),
-                                  lambda k: F.contains(_words(sentence), k["words"])), 1)["id"]
+    known = F.get(F.filter(_constant(SENTENCES, "id", "words"), lambda k: F.contains(_words(sentence), k["words"])), 0)["id"]
     version = F.regexp_extract(sentence, _VERSION, 1)
     return F.coalesce(F.concat(known, F.when(version != "", F.concat(F.lit("-"), version)).otherwise("")), F.lit("Unknown"))
 
