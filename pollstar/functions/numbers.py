@@ -7,6 +7,9 @@ them rather than silently store null.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column, functions as F
 
 from pollstar.functions.text import clean_text
@@ -30,6 +33,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Every decimal digit outside ASCII, and the ASCII digits with the same values.
+_OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.decimal(c, None) is not None)
+_SAME_VALUES = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
+
+# Numbers that are zero or round to it whatever the type: no digit but 0, or an exponent below -999.
+_ZERO = r"\A[+-]?[0.]+(?:[eE].*)?\z|[eE]-0*[1-9][0-9]{3,}\z"
+
+
+def _plain_number(text: Column) -> Column:
+    """Number text that a cast understands: ASCII digits, no underscores, no extreme exponent of a zero."""
+    ascii_text = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _OTHER_DIGITS, _SAME_VALUES)).otherwise(text)
+    plain = F.regexp_replace(ascii_text, "_", "")
+    return F.when(plain.rlike(_ZERO), F.lit("0")).otherwise(plain)
+
+
 def parse_decimal(text, precision: int, scale: int) -> tuple[Column, Column]:
     """Parse decimal text into ``decimal(precision, scale)``.
 
@@ -40,7 +58,7 @@ def parse_decimal(text, precision: int, scale: int) -> tuple[Column, Column]:
     """
     t = _col(text)
     valid = t.rlike(DECIMAL_SYNTAX)
-    wide = F.regexp_replace(t, "_", "").try_cast(f"decimal(38,{scale})")
+    wide = _plain_number(t).try_cast(f"decimal(38,{scale})")
     limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})")
     overflow = F.coalesce(valid & (wide.isNull() | (F.abs(wide) >= limit)), F.lit(False))
     value = F.when(valid & ~overflow, wide.cast(f"decimal({precision},{scale})"))
@@ -86,7 +104,7 @@ def with_decimal(df, text: str, value: str, overflow: str, precision: int, scale
     """Add ``value`` / ``overflow`` columns parsed from the (cleaned) ``text`` column."""
     ok, wide = f"_{value}_ok", f"_{value}_wide"
     df = df.withColumn(ok, F.coalesce(F.col(text).rlike(DECIMAL_SYNTAX), F.lit(False)))
-    df = df.withColumn(wide, F.when(F.col(ok), F.regexp_replace(text, "_", "").try_cast(f"decimal(38,{scale})")))
+    df = df.withColumn(wide, F.when(F.col(ok), _plain_number(F.col(text)).try_cast(f"decimal(38,{scale})")))
     limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})")
     fits = F.col(wide).isNotNull() & (F.abs(F.col(wide)) < limit)
     return (df.withColumn(value, F.when(F.col(ok) & fits, F.col(wide).cast(f"decimal({precision},{scale})")))

@@ -74,27 +74,15 @@ def as_table(dim: DataFrame, name: str) -> DataFrame:
     return dim.select(F.col("id").cast("int").alias(id_col), F.col("label").alias(label_col))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is returned
-    unhinted, so the planner (and adaptive execution, on run-time sizes)
-    chooses a shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup_ids(records: DataFrame, dims: dict[str, DataFrame], max_rows: int = 1_000_000) -> DataFrame:
+def lookup_ids(records: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Replace label fields by dimension ids (null label or miss gives null).
 
-    ``dims`` maps dimension name to a stored dimension table.  Each side is
-    broadcast only behind a size check.
+    ``dims`` maps dimension name to a stored dimension table.  Adaptive
+    execution broadcasts a dimension when its measured size allows it.
     """
     out = records
     for name, dim in dims.items():
         field, _, id_col, label_col = DIMENSIONS[name]
-        d = bounded_broadcast(dim.select(F.col(label_col).alias(f"_lbl_{name}"),
-                                         F.col(id_col).cast("int").alias(id_col)), max_rows)
+        d = dim.select(F.col(label_col).alias(f"_lbl_{name}"), F.col(id_col).cast("int").alias(id_col))
         out = out.join(d, out[field] == d[f"_lbl_{name}"], "left").drop(f"_lbl_{name}")
     return out

@@ -46,8 +46,8 @@ def versions(positions: DataFrame, key: str) -> DataFrame:
 
     ``positions`` holds one row per ``(source_file, line_no)`` with
     ``exported_at``.  Files are numbered once in ``(exported_at, source_file)``
-    order (one row per file), which makes the file order a single 64-bit key
-    ``file_number * 2^32 + line_no``; the version is then the key's position
+    order (one row per file), which makes the file order a single exact number
+    ``file_number * 10^19 + line_no``; the version is then the key's position
     among the respondent's keys, computed with the skew-safe value positions,
     so even a respondent with a very large history is spread over tasks.
     """
@@ -57,7 +57,7 @@ def versions(positions: DataFrame, key: str) -> DataFrame:
     numbered = files.withColumn("_file", F.row_number().over(Window.orderBy("exported_at", "source_file")))
     # One row per export file: adaptive execution broadcasts it on its measured size.
     keyed = (positions.join(numbered, ["exported_at", "source_file"])
-             .withColumn("_order", F.col("_file").cast("long") * F.lit(1 << 32) + F.col("line_no")))
+             .withColumn("_order", F.expr("cast(_file as decimal(18,0)) * 10000000000000000000 + line_no").cast("decimal(38,0)")))
     # The keyed positions feed a size check and the positions: cut the lineage
     # once (in the session's shared checkpoint folder) instead of recomputing it.
     _ensure_checkpoint_dir(keyed)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pollstar.functions import exact_mean, percent_of, percentile_from_rank, round_half_away
-from pollstar.operators.dimensions import bounded_broadcast
 from pollstar.operators.multivalue import cohort, mentions, space_trimmed_items
 from pollstar.operators.ranking import (group_totals, rank_all, top_k_global, top_k_per_group,
                                         with_positions)
@@ -24,11 +23,11 @@ YEARS = "years_of_experience"
 
 
 def _countries(countries: DataFrame) -> DataFrame:
-    return bounded_broadcast(countries.select("country_id", "country"))
+    return countries.select("country_id", "country")
 
 
 def _dev_types(dev_types: DataFrame) -> DataFrame:
-    return bounded_broadcast(dev_types.select("dev_type_id", F.col("developer_type").alias("dev_type")))
+    return dev_types.select("dev_type_id", F.col("developer_type").alias("dev_type"))
 
 
 def salary_rows(facts: DataFrame, countries: DataFrame, extra: list[str] = ()) -> DataFrame:

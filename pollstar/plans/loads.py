@@ -23,6 +23,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pollstar.operators.dimensions import (as_table, build_dimension, lookup_ids, max_ids,
@@ -33,7 +34,6 @@ from pollstar.operators.records import survey_records, typed_records
 from pollstar.schema import DIMENSIONS, FACT_COLUMNS, STAR_SCHEMAS, TEXT_ATTRIBUTES
 from pollstar.session import new_work_dir
 from pollstar.sources import read_exports, read_star, read_table
-from pollstar.sources.tables import spread
 from pollstar.sources.store import SnapshotStore
 
 
@@ -49,8 +49,8 @@ class LoadInterrupted(RuntimeError):
 
 
 def batch_records(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Typed, classified records of both export layouts (few-split scans spread over the cores)."""
-    return typed_records(survey_records(spread(current), spread(legacy)))
+    """Typed, classified records of both export layouts."""
+    return typed_records(survey_records(current, legacy))
 
 
 def check_limits(typed: DataFrame, sample: int = 5) -> None:
@@ -393,11 +393,13 @@ def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | Non
                legacy_csv: str | None = None, batch_id: str | None = None) -> dict[str, DataFrame]:
     """Load headed CSV exports (either layout, or both) into the store's star.
 
-    Files are read as all-text rows with the header's own column names; the
+    Files are read as all-text rows, each with its own header's column names.
+    A folder whose files are unchanged is not loaded again; new or changed
+    files make a new batch.  The
     load is then an ``incremental_load`` (into an empty star it numbers every
     dimension from 1, as a first load does).
     """
-    from pollstar.sources.csv import read_survey_csv
+    from pollstar.sources.csv import csv_contents, read_survey_csv
 
     cur = read_survey_csv(spark, current_csv) if current_csv else None
     leg = read_survey_csv(spark, legacy_csv) if legacy_csv else None
@@ -405,7 +407,7 @@ def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | Non
         raise ValueError("give at least one CSV location")
     cur = cur if cur is not None else leg.limit(0)
     leg = leg if leg is not None else cur.limit(0)
-    bid = batch_id or batch_identity("csv", current_csv or "", legacy_csv or "")
+    bid = batch_id or batch_identity("csv", *[csv_contents(spark, path) if path else "" for path in (current_csv, legacy_csv)])
     return incremental_load(spark, cur, leg, store, bid)
 
 
@@ -423,8 +425,9 @@ def load_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
         try:
             audits.append(spark.read.parquet(f"{folder}/_load_audit.parquet")
                           .withColumn("version", F.lit(c["version"])))
-        except Exception:
-            continue
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):  # only a snapshot without an audit may be passed over
+                raise
     history = commits.select("version", "batch_id", "committed_at", "path", "facts_path")
     if audits:
         from functools import reduce

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from pollstar.functions import percent_of, rounded_mean, space_trimmed_items
-from pollstar.operators.dimensions import bounded_broadcast
 from pollstar.operators.multivalue import count_item, holds_item
 from pollstar.operators.quality import star_violations
 from pollstar.operators.ranking import least_at_half
@@ -91,8 +90,8 @@ def profile_view(star: dict[str, DataFrame]) -> DataFrame:
     label_names = {"country": "country", "employment": "employment_type", "developer_type": "developer_type"}
     for name, (_, table, id_col, label_col) in DIMENSIONS.items():
         alias = f"_id_{name}"
-        dim = bounded_broadcast(star[table].select(F.col(id_col).alias(alias),
-                                                   F.col(label_col).alias(label_names[name])))
+        dim = star[table].select(F.col(id_col).alias(alias),
+                                                   F.col(label_col).alias(label_names[name]))
         out = out.join(dim, out[id_col] == dim[alias], "left")
         dangling = dangling | (F.col(id_col).isNotNull() & F.col(alias).isNull())
     return out.select("response_id", "country", "employment_type", "developer_type",
@@ -120,7 +119,7 @@ def clustered_facts(facts: DataFrame, path: str, files: int | None = None) -> Da
 
 def technology_usage_counts(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Mentions per (country, technology) in the worked-with and the wanted lists."""
-    rows = facts.join(bounded_broadcast(countries.select("country_id", "country")), "country_id")
+    rows = facts.join(countries.select("country_id", "country"), "country_id")
     used = rows.select("country", F.explode(space_trimmed_items("language_worked_with")).alias("technology"),
                        F.lit(1).alias("u"), F.lit(0).alias("w"))
     wanted = rows.select("country", F.explode(space_trimmed_items("language_want_to_work_with")).alias("technology"),
@@ -264,7 +263,7 @@ def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFram
     counts = partial.groupBy("a", "b").agg(F.sum("together").alias("together"))
     va = vocab.select(F.col("idx").alias("a"), F.col("technology").alias("tech_a"), F.col("users").alias("ua"))
     vb = vocab.select(F.col("idx").alias("b"), F.col("technology").alias("tech_b"), F.col("users").alias("ub"))
-    return (counts.join(bounded_broadcast(va), "a").join(bounded_broadcast(vb), "b")
+    return (counts.join(va, "a").join(vb, "b")
             .select("tech_a", "tech_b", F.col("together").cast("bigint"),
                     (F.col("together").cast("double") * F.lit(float(n_rows))
                      / (F.col("ua").cast("double") * F.col("ub").cast("double"))).alias("lift")))
@@ -274,7 +273,7 @@ def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFram
 
 def country_salary_summary(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country: rows, rows with salary, and salary min, median, mean, max."""
-    rows = facts.join(bounded_broadcast(countries.select("country_id", "country")), "country_id")
+    rows = facts.join(countries.select("country_id", "country"), "country_id")
     stats = rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("respondents"), F.count(SALARY).alias("with_salary"),
         F.min(SALARY).alias("min_salary"), F.max(SALARY).alias("max_salary"), F.sum(SALARY).alias("t"))
@@ -299,7 +298,7 @@ def experience_salary_curve(facts: DataFrame) -> DataFrame:
 def remote_work_share(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Share of each remote-work answer among a country's answers."""
     rows = (facts.where(F.col("remote_work").isNotNull())
-            .join(bounded_broadcast(countries.select("country_id", "country")), "country_id"))
+            .join(countries.select("country_id", "country"), "country_id"))
     counts = rows.groupBy("country", "remote_work").agg(F.count(F.lit(1)).alias("responses"))
     w = Window.partitionBy("country")
     return counts.select("country", "remote_work", "responses",

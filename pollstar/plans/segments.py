@@ -33,7 +33,9 @@ def assign_segments(facts: DataFrame, k: int = 8, seed: int = 7, max_iter: int =
                     with_distance: bool = False) -> DataFrame:
     """``response_id, segment, terms`` (and ``distance`` to the segment centre) for every fact row."""
     terms = technology_terms(facts)
-    cv = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0).fit(terms)
+    distinct_terms = terms.select(F.explode("terms")).distinct().count()
+    cv = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=1.0,
+                         vocabSize=max(distinct_terms, 1)).fit(terms)
     vectors = cv.transform(terms)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(vectors)
     assigned = model.transform(vectors)
@@ -59,10 +61,10 @@ def segment_profiles(assigned: DataFrame, top: int = 5) -> DataFrame:
     ranked = term_counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
     tops = ranked.groupBy("segment").agg(
         F.sort_array(F.collect_list(F.when(F.col("term").startswith("use:"),
-                                           F.struct((-F.col("n")).alias("o"), F.substring("term", 5, 1000).alias("t")))))
+                                           F.struct((-F.col("n")).alias("o"), F.regexp_replace("term", "^use:", "").alias("t")))))
         .alias("u"),
         F.sort_array(F.collect_list(F.when(F.col("term").startswith("want:"),
-                                           F.struct((-F.col("n")).alias("o"), F.substring("term", 6, 1000).alias("t")))))
+                                           F.struct((-F.col("n")).alias("o"), F.regexp_replace("term", "^want:", "").alias("t")))))
         .alias("w"))
     return (sizes.join(tops, "segment", "left")
             .select(F.col("segment").cast("int"), "respondents",

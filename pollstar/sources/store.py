@@ -80,7 +80,7 @@ class SnapshotStore:
 
     def commit(self, version: int, batch_id: str, path: str, facts_path: str | None = None) -> None:
         """Publish ``path`` (and ``facts_path``) as ``version``: one appended row in the log."""
-        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), facts_path)]
+        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc), facts_path)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
 

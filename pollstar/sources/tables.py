@@ -29,23 +29,6 @@ def read_exports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
             read_table(spark, base_dir, "survey_export_legacy"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan of few, large splits as many partitions as the cluster has cores.
-
-    Used where a parsed batch is kept and read several times (loads): parsing
-    raw records is CPU-bound, and a table stored as a handful of large row
-    groups would otherwise be parsed by a handful of tasks.  Scans that
-    already have enough splits (the normal case for big tables) are returned
-    unchanged, so no shuffle is added there.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(cores) if splits * 2 <= cores else df
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet at ``path`` and return the path."""
     df.write.mode(mode).parquet(path)
