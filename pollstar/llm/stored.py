@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollstar.session import new_work_dir
 
-#: Settings while a table is written: its shuffle files go as soon as it is complete,
-#: and batches for Python stay small however long the texts are.
-WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-           "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}
+#: Settings while a table is written: batches for Python stay small however long the texts are.
+WRITING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}
 
 
 #: Parts in which tables of one row per hash are brought together, one after the other.
@@ -47,4 +46,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+    _release_shuffles(spark)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    Its cleaner does so once the driver has collected its garbage, which can
+    otherwise take half an hour while the files fill the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
