@@ -110,9 +110,12 @@ def _words(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    """Identifier of a licence sentence with its version, such as ``ApacheRef-2.0``; "Unknown" if it is none."""
-    known = F.get(F.filter(_constant(SENTENCES, "id", "words"), lambda k: F.contains(_words(sentence), k["words"])), 0)["id"]
-    version = F.regexp_extract(sentence, _VERSION, 1)
+    """Identifier of a licence sentence with its version, such as ``ApacheRef-2.0``; "Unknown" if it is none.
+
+    The sentence is given with its text and its normalised words, which are then formed once for all comparisons.
+    """
+    known = F.get(F.filter(_constant(SENTENCES, "id", "words"), lambda k: F.contains(sentence["words"], k["words"])), 0)["id"]
+    version = F.regexp_extract(sentence["text"], _VERSION, 1)
     return F.coalesce(F.concat(known, F.when(version != "", F.concat(F.lit("-"), version)).otherwise("")), F.lit("Unknown"))
 
 
@@ -139,7 +142,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     none = F.array().cast("array<string>")
     spoken = F.filter(F.split(F.col("text"), _SENTENCE_END), lambda s: s.rlike(STEMS))
-    sentences = F.when(F.col("text").rlike(STEMS), F.transform(spoken, _identify)).otherwise(none)
+    normalised = F.transform(spoken, lambda s: F.struct(s.alias("text"), _words(s).alias("words")))
+    sentences = F.when(F.col("text").rlike(STEMS), F.transform(normalised, _identify)).otherwise(none)
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
             .select("doc_id", sentences.alias("sentences"))
             .withColumn("licenses", F.when(F.size("sentences") > 0, _match(
