@@ -58,7 +58,7 @@ def versions(positions: DataFrame, key: str) -> DataFrame:
     # One row per export file: adaptive execution broadcasts it on its measured size.
     keyed = (positions.join(numbered, ["exported_at", "source_file"])
              .withColumn("_order", F.expr("cast(_file as decimal(18,0)) * 10000000000000000000 + line_no").cast("decimal(38,0)")))
-    # The keyed positions feed a size check and the positions: cut the lineage
+    # The keyed positions are counted and then joined with the result: cut the lineage
     # once (in the session's shared checkpoint folder) instead of recomputing it.
     _ensure_checkpoint_dir(keyed)
     keyed = keyed.checkpoint()

@@ -38,47 +38,45 @@ def raw_violations(typed: DataFrame) -> DataFrame:
     return typed.select("source_file", "line_no", F.explode(rules).alias("rule"))
 
 
+def _entry(rule: str, key, of: str = ""):
+    """One thing to count about a row: the rule it bears on, the column it is about and the key to report."""
+    return F.struct(F.lit(rule).alias("rule"), F.lit(of).alias("of"), key.cast("string").alias("key_value"))
+
+
+def _tallied(df: DataFrame, table: str, entries: list) -> DataFrame:
+    """Rows per entry of a table, from one pass over it."""
+    return (df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+            .groupBy("e.rule", "e.of", "e.key_value").agg(F.count(F.lit(1)).alias("count"))
+            .withColumn("table_name", F.lit(table)))
+
+
 def star_violations(countries: DataFrame, employment: DataFrame, dev_types: DataFrame,
                     facts: DataFrame) -> DataFrame:
-    """Every violation of keys, required columns, references and limits."""
-    parts = []
-    dims = {"country_dim": countries, "employment_dim": employment, "dev_type_dim": dev_types}
-    for name, df in dims.items():
-        _, table, id_col, label_col = next(v for v in DIMENSIONS.values() if v[1] == name)
-        for col in (id_col, label_col):
-            parts.append(df.where(F.col(col).isNotNull()).groupBy(col)
-                         .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
-                         .select(F.lit("duplicate_key").alias("rule"), F.lit(name).alias("table_name"),
-                                 F.col(col).cast("string").alias("key_value"), "count"))
-        parts.append(df.where(F.col(id_col).isNull() | F.col(label_col).isNull())
-                     .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0)
-                     .select(F.lit("null_required").alias("rule"), F.lit(name).alias("table_name"),
-                             F.lit(None).cast("string").alias("key_value"), "count"))
-        parts.append(df.where(_too_long(label_col, LABEL_MAX_CHARS))
-                     .select(F.lit("too_long").alias("rule"), F.lit(name).alias("table_name"),
-                             F.col(id_col).cast("string").alias("key_value"), F.lit(1).cast("bigint").alias("count")))
-    parts.append(facts.groupBy("response_id").agg(F.count(F.lit(1)).alias("count"))
-                 .where(F.col("response_id").isNotNull() & (F.col("count") > 1))
-                 .select(F.lit("duplicate_key").alias("rule"), F.lit("response_facts").alias("table_name"),
-                         F.col("response_id").cast("string").alias("key_value"), "count"))
-    parts.append(facts.where(F.col("response_id").isNull() | F.col("country_id").isNull())
-                 .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 0)
-                 .select(F.lit("null_required").alias("rule"), F.lit("response_facts").alias("table_name"),
-                         F.lit(None).cast("string").alias("key_value"), "count"))
-    for name, df in dims.items():
-        _, _, id_col, _ = next(v for v in DIMENSIONS.values() if v[1] == name)
-        keys = df.select(F.col(id_col).alias("_k")).distinct()
-        dangling = (facts.where(F.col(id_col).isNotNull())
-                    .groupBy(id_col).agg(F.count(F.lit(1)).alias("count"))
-                    .join(keys, F.col(id_col) == F.col("_k"), "left_anti"))
-        parts.append(dangling.select(F.lit("dangling_reference").alias("rule"),
-                                     F.lit("response_facts").alias("table_name"),
-                                     F.concat(F.lit(id_col + "="), F.col(id_col).cast("string")).alias("key_value"),
-                                     "count"))
-    long_fact = [("age", AGE_MAX_CHARS)] + [(c, TEXT_MAX_CHARS) for c in LONG_TEXT_COLUMNS]
-    rules = F.array_compact(F.array(*[F.when(_too_long(c, n), F.lit(c)) for c, n in long_fact]))
-    parts.append(facts.select(F.explode(rules).alias("_c"), "response_id")
-                 .select(F.lit("too_long").alias("rule"), F.lit("response_facts").alias("table_name"),
-                         F.col("response_id").cast("string").alias("key_value"),
-                         F.lit(1).cast("bigint").alias("count")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Every violation of keys, required columns, references and limits.
+
+    Each table is read once for its own rules: a row gives one entry per key and
+    per broken limit, and entries are counted map-side.  Keys that occur once
+    and references that a dimension knows are then no violations.
+    """
+    none = F.lit(None).cast("string")
+    parts, known = [], []
+    entries = [F.when(F.col("response_id").isNotNull(), _entry("duplicate_key", F.col("response_id"))),
+               F.when(F.col("response_id").isNull() | F.col("country_id").isNull(), _entry("null_required", none))]
+    for df, (_, table, id_col, label_col) in zip((countries, employment, dev_types), DIMENSIONS.values(), strict=True):
+        parts.append(_tallied(df, table, [
+            *[F.when(F.col(c).isNotNull(), _entry("duplicate_key", F.col(c), c)) for c in (id_col, label_col)],
+            F.when(F.col(id_col).isNull() | F.col(label_col).isNull(), _entry("null_required", none)),
+            F.when(_too_long(label_col, LABEL_MAX_CHARS), _entry("too_long", F.col(id_col)))]))
+        reference = F.concat(F.lit(id_col + "="), F.col(id_col).cast("string"))
+        entries.append(F.when(F.col(id_col).isNotNull(), _entry("dangling_reference", reference)))
+        known.append(df.select(F.lit("dangling_reference").alias("rule"), reference.alias("key_value")))
+    for c, limit in [("age", AGE_MAX_CHARS)] + [(c, TEXT_MAX_CHARS) for c in LONG_TEXT_COLUMNS]:
+        entries.append(F.when(_too_long(c, limit), _entry("too_long", F.col("response_id"), c)))
+    members = reduce(DataFrame.unionByName, known)
+    parts.append(_tallied(facts, "response_facts", entries).join(members, ["rule", "key_value"], "left_anti"))
+    broken = reduce(DataFrame.unionByName, parts).where((F.col("rule") != "duplicate_key") | (F.col("count") > 1))
+    # Values that are too long are listed one by one.
+    times = F.when(F.col("rule") == "too_long", F.col("count")).otherwise(F.lit(1)).cast("int")
+    return (broken.withColumn("_", F.explode(F.array_repeat(F.lit(1), times)))
+            .select("rule", "table_name", "key_value",
+                    F.when(F.col("rule") == "too_long", F.lit(1)).otherwise(F.col("count")).cast("bigint").alias("count")))

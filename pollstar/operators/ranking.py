@@ -3,16 +3,16 @@
 A group (a country, a years value) can hold a large share of all rows.  A
 window over raw rows would put such a group into one task, so positions are
 computed on pre-aggregated ``(group, value, ties)`` rows instead: the count
-aggregates map-side, windows sort only distinct values (split into value
-ranges when one group has too many), and the result is joined back on
-``(group, value)`` (adaptive execution splits a skewed join partition or
-broadcasts a small side).
+aggregates map-side, the counts are range-partitioned by group and value and
+summed range by range, and the result is joined back on ``(group, value)``
+(adaptive execution splits a skewed join partition or broadcasts a small side).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql import types as T
+
+from pollstar.session import new_work_dir
 
 
 def _order(col: str, descending: bool, collation: str | None = None) -> Column:
@@ -20,72 +20,36 @@ def _order(col: str, descending: bool, collation: str | None = None) -> Column:
     return c.desc() if descending else c.asc()
 
 
-# Upper bound on the distinct values of one group that a single window task
-# sorts; a larger group is split into value-range buckets.
-MAX_VALUES_PER_TASK = 2_000_000
-_GRID = 1024
-
-
-def value_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False,
-                    max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def value_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False) -> DataFrame:
     """Per distinct ``(groups, value)``: ``ties``, ``before`` and ``group_n``.
 
     ``before`` is the number of rows of the group that sort strictly before the
     value (lower when ascending, higher when descending); ``group_n`` the rows of
     the group.
 
-    Rows are first counted per ``(groups, value)`` with map-side aggregation.
-    Running sums over a group's distinct values then need the group's values in
-    order.  A group with more than ``max_values_per_task`` distinct values is
-    cut into value ranges at approximate quantiles (one small sketch job; only
-    the bounds of such groups reach the driver), each range is summed in its
-    own task, and the ranges' totals are chained by a second, tiny window.
-    Exact counts are kept throughout: the bounds only decide which task a value
-    goes to.  The input is read once for the size check and once for the
-    positions; callers with an expensive input checkpoint it first.
+    The input is read once: its counts per ``(groups, value)`` are cut into
+    ranges in that order and written to the shared folder with the number of
+    their range.  A group of any size then spans as many ranges as it needs;
+    each range is summed on its own, and a window over one total per group and
+    range tells what lies ahead of it.
     """
+    spark = df.sparkSession
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("ties"))
-    grid = [i / _GRID for i in range(1, _GRID)]
-    sizes = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
-    hot = sizes.where(F.col("_d") > max_values_per_task).collect()
-    if hot:
-        hot_keys = df.sparkSession.createDataFrame([tuple(r) for r in hot],
-                                                   T.StructType([sizes.schema[c] for c in sizes.columns]))
-        hot = (counts.join(F.broadcast(hot_keys), groups)
-               .groupBy(*groups, "_d").agg(F.percentile_approx(value, grid, 10_000).alias("_q")).collect())
-        bounds_rows = []
-        for row in hot:
-            pieces = min(_GRID, -(-row["_d"] // max_values_per_task))
-            step = _GRID / pieces
-            picked = sorted({row["_q"][int(round(k * step)) - 1] for k in range(1, pieces)})
-            bounds_rows.append(tuple(row[g] for g in groups) + (picked,))
-        vtype = counts.schema[value].dataType
-        fields = [counts.schema[g] for g in groups] + [T.StructField("_b", T.ArrayType(vtype))]
-        bounds = df.sparkSession.createDataFrame(bounds_rows, T.StructType(fields))
-        keyed = counts.join(F.broadcast(bounds), groups, "left").withColumn(
-            "_bucket", F.coalesce(F.size(F.filter("_b", lambda b: b < F.col(value))), F.lit(0))).drop("_b")
-    else:
-        # No group needs splitting: one window per group over its distinct values.
-        w_prev = (Window.partitionBy(*groups).orderBy(F.col(value).asc())
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        below = F.coalesce(F.sum("ties").over(w_prev), F.lit(0))
-        n = F.sum("ties").over(Window.partitionBy(*groups))
-        before = (n - below - F.col("ties")) if descending else below
-        return counts.select(*groups, value, "ties", before.cast("bigint").alias("before"),
-                             n.cast("bigint").alias("group_n"))
-    w_local = (Window.partitionBy(*groups, "_bucket").orderBy(F.col(value).asc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = keyed.withColumn("_loc", F.coalesce(F.sum("ties").over(w_local), F.lit(0)))
-    totals = keyed.groupBy(*groups, "_bucket").agg(F.sum("ties").alias("_bt"))
-    w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_bucket",
-                            F.coalesce(F.sum("_bt").over(w_off), F.lit(0)).alias("_off"),
-                            F.sum("_bt").over(Window.partitionBy(*groups)).alias("group_n"))
-    pos = local.join(offsets, [*groups, "_bucket"])
-    below = F.col("_off") + F.col("_loc")
+    ranged = counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id())
+    path = new_work_dir(spark, "value-counts")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+
+    in_range = (Window.partitionBy(*groups, "_range").orderBy(F.col(value).asc())
+                .rowsBetween(Window.unboundedPreceding, -1))
+    ranges_before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (ranged.groupBy(*groups, "_range").agg(F.sum("ties").alias("_n"))
+              .select(*groups, "_range", F.coalesce(F.sum("_n").over(ranges_before), F.lit(0)).alias("_ahead"),
+                      F.sum("_n").over(Window.partitionBy(*groups)).alias("group_n")))
+    below = F.col("_ahead") + F.coalesce(F.col("_inside"), F.lit(0))
     before = (F.col("group_n") - below - F.col("ties")) if descending else below
-    return pos.select(*groups, value, "ties", before.cast("bigint").alias("before"),
-                      F.col("group_n").cast("bigint").alias("group_n"))
+    return (ranged.withColumn("_inside", F.sum("ties").over(in_range)).join(totals, [*groups, "_range"])
+            .select(*groups, value, "ties", before.cast("bigint").alias("before"), F.col("group_n").cast("bigint")))
 
 
 def with_positions(df: DataFrame, groups: list[str], value: str, descending: bool = False) -> DataFrame:
@@ -136,3 +100,21 @@ def least_at_half(df: DataFrame, groups: list[str], value: str, out: str = "medi
     at_or_below = F.col("before") + F.col("ties")
     return (pos.where(at_or_below * 2 >= F.col("group_n"))
             .groupBy(*groups).agg(F.min(value).alias(out)))
+
+
+def interpolated_quantiles(df: DataFrame, groups: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Per group, exact quantiles as doubles: one column per name in ``shares``.
+
+    A quantile between two rows in order is interpolated linearly.
+    """
+    pos = value_positions(df, groups, value)
+    found, out = [], []
+    for name, share in shares.items():
+        at = F.lit(float(share)) * (F.col("group_n") - 1)
+        for side, row in (("low", F.floor(at)), ("high", F.ceil(at))):
+            holds = (F.col("before") <= row) & (row < F.col("before") + F.col("ties"))
+            found.append(F.max(F.when(holds, F.col(value).cast("double"))).alias(f"_{name}_{side}"))
+        found.append(F.max(at - F.floor(at)).alias(f"_{name}_part"))
+        low, high, part = (F.col(f"_{name}_{x}") for x in ("low", "high", "part"))
+        out.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    return pos.groupBy(*groups).agg(*found).select(*groups, *out)

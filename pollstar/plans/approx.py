@@ -68,9 +68,10 @@ def approx_salary_percentile_rank(facts: DataFrame, countries: DataFrame, grid:
     below = F.size(F.filter("q", lambda v: v < F.col("salary"))).cast("double") / F.lit(float(grid + 1))
     pct = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(
         F.least(F.lit(100.0), F.lit(100.0) * below * F.col("n") / (F.col("n") - 1)))
-    return (rows.join(grids, "country")
-            .select("response_id", "country", "salary", F.round(pct.cast("decimal(20,6)"), 2).cast("decimal(5,2)")
-                    .alias("percentile"))
+    # Looked up once per distinct salary of a country, not once per row.
+    values = (rows.select("country", "salary").distinct().join(grids, "country")
+              .select("country", "salary", F.round(pct.cast("decimal(20,6)"), 2).cast("decimal(5,2)").alias("percentile")))
+    return (rows.join(values, ["country", "salary"]).select("response_id", "country", "salary", "percentile")
             .orderBy("country", F.col("percentile").desc(), "response_id"))
 
 

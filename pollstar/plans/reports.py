@@ -10,19 +10,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql import types as T
 
 from pollstar.functions import percent_of, rounded_mean, space_trimmed_items
 from pollstar.operators.multivalue import count_item, holds_item
 from pollstar.operators.quality import star_violations
-from pollstar.operators.ranking import least_at_half
+from pollstar.operators.ranking import interpolated_quantiles, least_at_half
 from pollstar.plans.analyses import SALARY, YEARS, salary_rows
 from pollstar.schema import DIMENSIONS, FACT_COLUMNS, MIN_COUNTRIES, MIN_FACTS
-from pollstar.session import new_work_dir, shared_dir
-from pollstar.sources import read_star, read_table
+from pollstar.session import new_work_dir
+from pollstar.sources import read_star
 
 
 # -- star sizes and checks -------------------------------------------------------------------
@@ -100,17 +97,24 @@ def profile_view(star: dict[str, DataFrame]) -> DataFrame:
                       dangling.alias("has_dangling_key"))
 
 
+#: Fact rows that one file of the clustered table holds, on average, at most.
+ROWS_PER_FILE = 5_000_000
+
+
 def clustered_facts(facts: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Rewrite facts range-clustered on the three keys and compensation.
 
+    The number of files follows the number of rows.  The respondent is the last
+    range key, so rows alike in all others can still be divided.
+
     Range partitioning sorts the keys across files and ``sortWithinPartitions``
     within them, so Parquet min/max statistics let filters on these columns
     skip files and row groups.  Returns the rewritten table.
     """
     keys = ["country_id", "employment_id", "dev_type_id", SALARY]
     spark = facts.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (facts.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    n = files or max(8, -(-facts.count() // ROWS_PER_FILE))
+    (facts.repartitionByRange(n, *keys, "response_id").sortWithinPartitions(*keys)
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 
@@ -166,105 +170,24 @@ def salary_by_technology(facts: DataFrame) -> DataFrame:
 
 # -- pairs of technologies -------------------------------------------------------------------
 
-PAIR_SCHEMA = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
-                            T.StructField("together", T.LongType())])
-
-
-def _gram_fn(vocab_size: int, block: int):
-    """Per-batch co-occurrence counts as indicator-matrix products.
-
-    Rows become 0/1 indicator columns over the technology index; for each pair
-    of column blocks the product X_i^T X_j counts rows holding both, so no pair
-    rows are generated per respondent.  Only non-zero upper-triangle cells
-    leave the task.  (A closure, so tasks receive it by value.)
-    """
-    def gram(idx):
-        lengths = idx.map(len).to_numpy()
-        if lengths.sum() == 0:
-            return
-        rows = np.repeat(np.arange(len(idx)), lengths)
-        cols = np.concatenate([np.asarray(v, dtype=np.int64) for v in idx if len(v)])
-        for i0 in range(0, vocab_size, block):
-            mi = (cols >= i0) & (cols < i0 + block)
-            if not mi.any():
-                continue
-            xi = np.zeros((len(idx), block), dtype=np.float32)
-            xi[rows[mi], cols[mi] - i0] = 1.0
-            for j0 in range(i0, vocab_size, block):
-                mj = (cols >= j0) & (cols < j0 + block)
-                if not mj.any():
-                    continue
-                xj = np.zeros((len(idx), block), dtype=np.float32)
-                xj[rows[mj], cols[mj] - j0] = 1.0
-                g = xi.T @ xj
-                a, b = np.nonzero(g)
-                keep = (a + i0) < (b + j0)
-                if keep.any():
-                    yield pd.DataFrame({"a": (a[keep] + i0).astype(np.int32),
-                                        "b": (b[keep] + j0).astype(np.int32),
-                                        "together": g[a[keep], b[keep]].astype(np.int64)})
-    return gram
-
-
-def _gram_blocks(vocab_size: int, block: int):
-    """``mapInPandas`` body for rows that already carry technology numbers (``idx``)."""
-    gram = _gram_fn(vocab_size, block)
-
-    def run(batches):
-        for pdf in batches:
-            yield from gram(pdf["idx"])
-    return run
-
-
-def _gram_items(lookup, vocab_size: int, block: int):
-    """``mapInPandas`` body for rows of item lists, numbered with a broadcast vocabulary."""
-    gram = _gram_fn(vocab_size, block)
-
-    def run(batches):
-        numbers = lookup.value
-        for pdf in batches:
-            yield from gram(pdf["items"].map(lambda items: [numbers[t] for t in items]))
-    return run
-
-
-# Vocabularies up to this size are broadcast to the tasks as a lookup table;
-# larger ones are joined to the exploded items instead.
-MAX_BROADCAST_VOCABULARY = 200_000
-
-
-def technology_pair_cooccurrence(facts: DataFrame, block: int = 256) -> DataFrame:
+def technology_pair_cooccurrence(facts: DataFrame) -> DataFrame:
     """Rows holding both technologies of each unordered pair, and the pair's lift.
 
-    Technologies are numbered once (a sorted vocabulary, checkpointed), each
-    task numbers its rows' distinct items with the broadcast vocabulary (or,
-    for a very large vocabulary, a join), and per-batch indicator-matrix
-    products are summed with a map-side aggregated shuffle.
+    A row's distinct items are paired one item at a time, each with those after
+    it in code-point order; the counts are combined in every task before the
+    shuffle, so it carries distinct pairs only.
     """
     rows = facts.where(F.col("language_worked_with").isNotNull()).select(
-        F.array_distinct(space_trimmed_items("language_worked_with")).alias("items"))
+        F.array_sort(F.array_distinct(space_trimmed_items("language_worked_with"))).alias("items"))
     n_rows = rows.count()
     users = rows.select(F.explode("items").alias("technology")).groupBy("technology").agg(
         F.count(F.lit(1)).alias("users"))
-    vocab = users.withColumn("idx", (F.row_number().over(Window.orderBy("technology")) - 1).cast("int"))
-    shared_dir(facts.sparkSession)  # checkpoints go to the session's shared folder
-    vocab = vocab.checkpoint()
-    size = vocab.count()
-    if size <= MAX_BROADCAST_VOCABULARY:
-        # Each task numbers its rows' items itself: no explode and no regrouping shuffle.
-        lookup = facts.sparkSession.sparkContext.broadcast(
-            {r["technology"]: r["idx"] for r in vocab.select("technology", "idx").collect()})
-        partial = rows.mapInPandas(_gram_items(lookup, size, block), PAIR_SCHEMA)
-    else:
-        indexed = (rows.withColumn("rid", F.monotonically_increasing_id())
-                   .select("rid", F.explode("items").alias("technology"))
-                   .join(vocab.select("technology", "idx"), "technology")
-                   .groupBy("rid").agg(F.collect_list("idx").alias("idx")))
-        partial = indexed.select("idx").mapInPandas(_gram_blocks(size, block), PAIR_SCHEMA)
-    counts = partial.groupBy("a", "b").agg(F.sum("together").alias("together"))
-    va = vocab.select(F.col("idx").alias("a"), F.col("technology").alias("tech_a"), F.col("users").alias("ua"))
-    vb = vocab.select(F.col("idx").alias("b"), F.col("technology").alias("tech_b"), F.col("users").alias("ub"))
-    return (counts.join(va, "a").join(vb, "b")
-            .select("tech_a", "tech_b", F.col("together").cast("bigint"),
+    firsts = rows.select(F.posexplode("items").alias("at", "tech_a"), "items")
+    counts = (firsts.select("tech_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("tech_b"))
+              .groupBy("tech_a", "tech_b").agg(F.count(F.lit(1)).alias("together")))
+    return (counts.join(users.select(F.col("technology").alias("tech_a"), F.col("users").alias("ua")), "tech_a")
+            .join(users.select(F.col("technology").alias("tech_b"), F.col("users").alias("ub")), "tech_b")
+            .select("tech_a", "tech_b", "together",
                     (F.col("together").cast("double") * F.lit(float(n_rows))
                      / (F.col("ua").cast("double") * F.col("ub").cast("double"))).alias("lift")))
 
@@ -308,14 +231,12 @@ def remote_work_share(facts: DataFrame, countries: DataFrame) -> DataFrame:
 def compensation_outliers(facts: DataFrame, countries: DataFrame, k: float = 3.0) -> DataFrame:
     """Salaries beyond ``k`` interquartile ranges from their country's quartiles.
 
-    Quartiles interpolate linearly between order statistics (Spark's exact
-    ``percentile``, which aggregates value counts rather than rows).
+    Quartiles are exact and interpolate linearly between neighbouring rows.
     """
     rows = salary_rows(facts, countries)
-    q = rows.groupBy("country").agg(F.percentile(F.col("salary").cast("double"), [0.25, 0.75]).alias("q"))
-    fences = q.select("country",
-                      (F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("lower_fence"),
-                      (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("upper_fence"))
+    q = interpolated_quantiles(rows, ["country"], "salary", {"q1": 0.25, "q3": 0.75})
+    reach = k * (F.col("q3") - F.col("q1"))
+    fences = q.select("country", (F.col("q1") - reach).alias("lower_fence"), (F.col("q3") + reach).alias("upper_fence"))
     s = F.col("salary").cast("double")
     return (rows.join(fences, "country")
             .where((s < F.col("lower_fence")) | (s > F.col("upper_fence")))
@@ -366,7 +287,7 @@ def run_response_profile_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_fact_layout(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    return clustered_facts(read_table(spark, base_dir, "response_facts"), path or new_work_dir(spark, "facts"))
+    return clustered_facts(read_star(spark, base_dir)["response_facts"], path or new_work_dir(spark, "facts"))
 
 
 def run_technology_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,19 +296,19 @@ def run_technology_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_cohort_respondents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohort_respondents(read_table(spark, base_dir, "response_facts"))
+    return cohort_respondents(read_star(spark, base_dir)["response_facts"])
 
 
 def run_technology_adoption_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return technology_adoption_gap(read_table(spark, base_dir, "response_facts"))
+    return technology_adoption_gap(read_star(spark, base_dir)["response_facts"])
 
 
 def run_technology_pair_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return technology_pair_cooccurrence(read_table(spark, base_dir, "response_facts"))
+    return technology_pair_cooccurrence(read_star(spark, base_dir)["response_facts"])
 
 
 def run_salary_by_technology(spark: SparkSession, base_dir: str) -> DataFrame:
-    return salary_by_technology(read_table(spark, base_dir, "response_facts"))
+    return salary_by_technology(read_star(spark, base_dir)["response_facts"])
 
 
 def run_country_salary_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,7 +317,7 @@ def run_country_salary_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_experience_salary_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experience_salary_curve(read_table(spark, base_dir, "response_facts"))
+    return experience_salary_curve(read_star(spark, base_dir)["response_facts"])
 
 
 def run_remote_work_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:

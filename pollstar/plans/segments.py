@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pollstar.functions import space_trimmed_items
-from pollstar.sources import read_table
+from pollstar.sources import read_star
 
 
 
@@ -76,9 +76,9 @@ def segment_profiles(assigned: DataFrame, top: int = 5) -> DataFrame:
 
 def run_segment_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each respondent's segment and distance to the segment centre."""
-    facts = read_table(spark, base_dir, "response_facts")
+    facts = read_star(spark, base_dir)["response_facts"]
     return assign_segments(facts, with_distance=True).select("response_id", "segment", "distance")
 
 
 def run_respondent_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segment_profiles(assign_segments(read_table(spark, base_dir, "response_facts")))
+    return segment_profiles(assign_segments(read_star(spark, base_dir)["response_facts"]))

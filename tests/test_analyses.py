@@ -47,14 +47,18 @@ def test_odd_tables(spark, case):
         assert_same_rows(getattr(A, "run_" + case)(spark, odd), odd, _sql(case))
 
 
-def test_split_groups_give_the_same_positions(spark, sf_dir):
-    """Forcing value-range buckets must not change any position."""
-    from pyspark.sql import functions as F
+def test_positions_equal_a_plain_window_on_skewed_groups(spark, sf_dir):
+    """One country holds half of all rows and so spans several value ranges."""
+    from pyspark.sql import Window, functions as F
     from pollstar.operators.ranking import value_positions
-    facts = spark.read.parquet(os.path.join(sf_dir, "response_facts.parquet")).where(
-        F.col("converted_comp_yearly").isNotNull())
+    facts = (spark.read.parquet(os.path.join(sf_dir, "response_facts.parquet"))
+             .select("country_id", F.col("converted_comp_yearly").alias("pay")).where("country_id is not null and pay is not null"))
+    facts = facts.unionByName(facts.withColumn("country_id", F.lit(1)))
     for desc in (False, True):
-        plain = value_positions(facts, ["country_id"], "converted_comp_yearly", desc)
-        split = value_positions(facts, ["country_id"], "converted_comp_yearly", desc, max_values_per_task=7)
-        assert sorted(plain.collect()) == sorted(split.collect())
-        assert split.select("country_id").distinct().count() > 1
+        order = F.col("pay").desc() if desc else F.col("pay").asc()
+        group = Window.partitionBy("country_id")
+        plain = (facts.select("country_id", "pay", F.count("*").over(Window.partitionBy("country_id", "pay")).alias("ties"),
+                              (F.rank().over(group.orderBy(order)) - 1).alias("before"), F.count("*").over(group).alias("group_n"))
+                 .distinct())
+        found = value_positions(facts, ["country_id"], "pay", desc)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))

@@ -8,6 +8,7 @@ import pytest
 
 from pollstar.plans import analyses as A
 from pollstar.plans import raw as R
+from pollstar.plans import reports
 
 
 def plan(df) -> str:
@@ -40,3 +41,8 @@ def test_top_k_uses_group_limit(spark, sf_dir):
 def test_latest_record_limits_each_key_before_the_shuffle(spark, sf_dir):
     text = plan(R.run_latest_accepted_responses(spark, sf_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_constraint_checks_read_the_facts_once(spark, sf_dir):
+    text = plan(reports.run_check_star_constraints(spark, sf_dir))
+    assert sum("Location" in line and "response_facts" in line for line in text.splitlines()) == 1
