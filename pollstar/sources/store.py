@@ -111,10 +111,9 @@ class SnapshotStore:
 
     def read(self, commit) -> dict[str, DataFrame]:
         """The star tables of one commit row (as returned by ``commits()``)."""
-        tables = read_star(self.spark, commit["path"]) if not commit["facts_path"] else {
-            **{t: read_table(self.spark, commit["path"], t) for t in DIM_TABLES},
-            "response_facts": read_table(self.spark, commit["facts_path"], "response_facts")}
-        return tables
+        facts_path = commit["facts_path"] or commit["path"]
+        return {**{t: read_table(self.spark, commit["path"], t) for t in DIM_TABLES},
+                "response_facts": read_table(self.spark, facts_path, "response_facts")}
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         """The star tables of ``version`` (default: newest committed)."""

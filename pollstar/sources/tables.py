@@ -19,7 +19,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The four star tables of a folder, keyed by table name."""
+    """The four star tables of a folder, keyed by table name.
+
+    The folder may also be the root of a snapshot store: then they are those of its newest load.
+    """
+    from pollstar.sources.store import SnapshotStore
+
+    store = SnapshotStore(spark, base_dir)
+    newest = store.latest()
+    if newest is not None:
+        return store.read(newest)
     return {name: read_table(spark, base_dir, name) for name in STAR_TABLES}
 
 
