@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from pollstar.llm.components import components
-from pollstar.llm.stored import in_parts, stored
+from pollstar.llm.stored import in_parts, stored, temporary
 from pollstar.llm.textops import SPACED, mix, shingle_hashes, word_hashes
 
 #: Shingles of one side of a block comparison, on average, at most.
@@ -115,11 +115,14 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, doc_id: str =
                              "signatures": [signatures(s, percent).view(np.int64) for s in sets]})
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
-    profiles = stored(texts.select("doc_id", "text_hash", profile("text").alias("p")).select("doc_id", "text_hash", "p.*"), "profiles")
+    signed = texts.select("doc_id", "text_hash", profile("text").alias("p")).select("doc_id", "text_hash", "p.*")
+    with temporary(signed, "signed-profiles") as signed:
+        profiles = stored(signed.drop("signatures"), "profiles")
+        families = _families(signed)
     # Equal sets are one node from here on, named by a hash and held by its first document.
     nodes = stored(profiles.where("n > 0").groupBy("set").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("n").alias("n")), "sets")
-    links = _family_links(texts, nodes, _families(profiles), k, percent)
+    links = _family_links(texts, nodes, families, k, percent)
     found = components(links).withColumnRenamed("node", "set").join(nodes, "set").select("set", "component", "first.doc_id")
     names = stored(found.join(found.groupBy("component").agg(F.min("doc_id").alias("component_id")), "component")
                    .select("set", "component_id"), "set-groups")
@@ -128,9 +131,9 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, doc_id: str =
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _families(profiles: DataFrame) -> DataFrame:
+def _families(signed: DataFrame) -> DataFrame:
     """set and family: sets joined by shared signatures."""
-    signed = profiles.select("set", F.explode("signatures").alias("signature"))
+    signed = signed.select("set", F.explode("signatures").alias("signature"))
 
     def meet(signed: DataFrame) -> DataFrame:
         shared = (signed.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollstar.llm.stored import in_parts, stored
+from pollstar.llm.stored import in_parts, stored, temporary
 from pollstar.llm.textops import by_document, mix, powers, prefix_hashes, span_hashes, utf8
 
 ANCHOR = 32
@@ -88,9 +88,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                    .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")))
         return rows.join(stored(anchors, "shared-anchors"), "anchor").drop("anchor")
 
-    rows = stored(texts.mapInPandas(by_document(anchored, ["anchor", "stretch", "doc_id", "start", "count"]),
-                                    "anchor long, stretch long, doc_id long, start int, count int"), "anchors")
-    rows = in_parts(rows, "anchor", shared, "stretches")
+    anchors = texts.mapInPandas(by_document(anchored, ["anchor", "stretch", "doc_id", "start", "count"]),
+                                "anchor long, stretch long, doc_id long, start int, count int")
+    with temporary(anchors, "anchors") as anchors:
+        rows = in_parts(anchors, "anchor", shared, "stretches")
     known = _with_first(rows, "stretch")
     whole = stored(known.where("again").select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")),
                    "repeated-stretches")
@@ -102,10 +103,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         starts = np.concatenate([np.arange(p["start"], p["start"] + p["count"]) for p in parts])
         return doubled_ranks(utf8(text), length)[starts].view(np.int64), np.full(len(starts), doc_id), starts
 
-    strings = stored(texts.join(new, "doc_id").select("doc_id", "text", "parts")
-                     .mapInPandas(by_document(ranked, ["rank", "doc_id", "start"]), "rank long, doc_id long, start int"), "strings")
-    single = in_parts(strings, "rank", lambda rows: _with_first(rows, "rank").where("again")
-                      .select("doc_id", "start", (F.col("start") + length).alias("end")), "repeated-strings")
+    strings = (texts.join(new, "doc_id").select("doc_id", "text", "parts")
+               .mapInPandas(by_document(ranked, ["rank", "doc_id", "start"]), "rank long, doc_id long, start int"))
+    with temporary(strings, "strings") as strings:
+        single = in_parts(strings, "rank", lambda rows: _with_first(rows, "rank").where("again")
+                          .select("doc_id", "start", (F.col("start") + length).alias("end")), "repeated-strings")
     return whole.unionAll(single)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,31 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on any one executor.
     """
+    return _write(df, new_work_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stored``, but only for the length of a ``with`` block; then its files are deleted.
+
+    For large tables that a few steps need.  What is kept of them must be
+    stored before the block ends.
+    """
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    try:
+        yield _write(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     before = {name: spark.conf.get(name, None) for name in WRITING}
     try:
         for name, value in WRITING.items():
             spark.conf.set(name, value)
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         for name, value in before.items():
             if value is None:
