@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -32,6 +32,9 @@ BLOCK_SHINGLES = 150_000
 #: With fewer segments than this, a set with an empty segment gets deletion signatures.
 #: With more, it would take that many single differences, each in a segment of its own.
 FEW_SEGMENTS = 24
+#: Documents, about, in which common signatures are looked for: those that a hundredth of them share.
+#: This bounds the list of common signatures; the links are the same whichever are on it.
+SAMPLED = 10_000
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -132,15 +135,26 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, doc_id: str =
 
 
 def _families(signed: DataFrame) -> DataFrame:
-    """set and family: sets joined by shared signatures."""
-    signed = signed.select("set", F.explode("signatures").alias("signature"))
-
-    def meet(signed: DataFrame) -> DataFrame:
-        shared = (signed.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
-                  .select("signature", "a"))
-        return signed.join(stored(shared, "signatures"), "signature").select("a", F.col("set").alias("b")).where("a <> b").distinct()
-
-    return components(in_parts(signed, "signature", meet, "families")).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    """set and family: sets joined by shared signatures, each to the smallest set that has the signature."""
+    def exploded(rows: DataFrame) -> DataFrame:
+        return rows.select("set", F.explode("signatures").alias("signature"))
+
+    # Signatures that many documents share need no shuffle: their smallest sets fit in every task.
+    # All others are sorted together, and none of them weighs much in its task.
+    sampled = signed.sample(min(1.0, SAMPLED / max(signed.count(), 1)), seed=1)
+    common = stored(exploded(sampled).groupBy("signature").count().where(F.col("count") >= SAMPLED // 100).select("signature"), "common")
+    found = exploded(signed).join(F.broadcast(common), "signature")
+    firsts = stored(found.groupBy("signature").agg(F.min("set").alias("a")), "common-firsts")
+    common_links = stored(found.join(F.broadcast(firsts), "signature").select("a", F.col("set").alias("b")).where("a <> b").distinct(),
+                          "families")
+
+    def meet(rows: DataFrame) -> DataFrame:
+        first = F.first("set").over(Window.partitionBy("signature").orderBy("set"))
+        return (rows.join(F.broadcast(common), "signature", "left_anti").select(first.alias("a"), F.col("set").alias("b"))
+                .where("a <> b").distinct())
+
+    links = common_links.unionAll(in_parts(exploded(signed), "signature", meet, "families"))
+    return components(links).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
 
 def _family_links(texts: DataFrame, nodes: DataFrame, families: DataFrame, k: int, percent: int) -> DataFrame:
