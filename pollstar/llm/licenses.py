@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 STEMS = r"(?i)licen[sc]e|copyright|redistribut|warrant|permission|liable|public domain|spdx"
 
 #: Known licence sentences: identifier and normalised words (lower case, # for a number).
-#: A sentence is known by the first entry whose words it contains.
+#: A line is known by the first entry whose words begin in it; they can go on in the next lines of the sentence.
 SENTENCES = [
     ("SpdxMIT", "spdx license identifier mit"),
     ("SpdxApache", "spdx license identifier apache"),
@@ -96,8 +96,13 @@ RULES = [
 VERSIONED = {"Apache", "AGPL", "LGPL", "GPL", "MPL", "EPL",
              "CC-BY-NC-ND", "CC-BY-NC-SA", "CC-BY-NC", "CC-BY-ND", "CC-BY-SA", "CC-BY"}
 
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n"
-_VERSION = r"(?i)(?:version|licen[sc]e,?|\bv|by[-a-z ]*|gpl-|apache-|mpl-)\s*([0-9]+(?:\.[0-9]+)*)"
+#: Sentences end at punctuation and at lines without a word, also within comments, but
+#: not before the version of a licence ("v. 2.0", "; either version 2").
+_SENTENCE_END = r"(?<=[.;:!?])(?<!\b[vV]\.)\s+(?![\s*#/;%-]*either\s)|\n[\s*#/;%-]*\n"
+#: Words and characters of the longest known sentence: it reaches over as many lines at most.
+_MOST_WORDS = max(len(words.split()) for _, words in SENTENCES)
+_MOST_CHARS = max(len(words) for _, words in SENTENCES)
+_VERSION = r"(?i)(?:version|licen[sc]e,?|\bv\.?|by[-a-z ]*|gpl-|apache-|mpl-)\s*([0-9]+(?:\.[0-9]+)*)"
 
 
 def _constant(rows: list[tuple[str, ...]], *names: str) -> Column:
@@ -110,13 +115,49 @@ def _words(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    """Identifier of a licence sentence with its version, such as ``ApacheRef-2.0``; "Unknown" if it is none.
+    """Identifiers of the licence sentences in a sentence of one or more lines, such as ``ApacheRef-2.0``; "Unknown" if it has none.
 
-    The sentence is given with its text and its normalised words, which are then formed once for all comparisons.
+    Lines are looked at one by one, as notices often have no full stop, each
+    with what follows it, as known sentences can wrap.  What a known sentence
+    takes up of the next lines is not looked at again.
     """
-    known = F.get(F.filter(_constant(SENTENCES, "id", "words"), lambda k: F.contains(sentence["words"], k["words"])), 0)["id"]
-    version = F.regexp_extract(sentence["text"], _VERSION, 1)
-    return F.coalesce(F.concat(known, F.when(version != "", F.concat(F.lit("-"), version)).otherwise("")), F.lit("Unknown"))
+    lines = F.filter(F.transform(F.split(sentence, r"\n"), lambda s: F.struct(s.alias("text"), F.trim(_words(s)).alias("words"))),
+                     lambda line: line["words"] != "")
+    return F.get(F.transform(F.array(lines), _identify_lines), 0)
+
+
+def _identify_lines(lines: Column) -> Column:
+    def state(found: Column, taken: Column) -> Column:
+        return F.struct(found.alias("found"), taken.cast("int").alias("taken"))
+
+    def look(so_far: Column, line: Column) -> Column:
+        size, taken = F.length(line["words"]), so_far["taken"]
+        after = F.array_join(F.transform(F.slice(lines, line["at"] + 1, F.lit(_MOST_WORDS)), lambda x: x["words"]), " ")
+        ahead = F.substring(F.concat(line["words"], F.lit(" "), after), taken + 1, size + _MOST_CHARS)
+
+        def begins(known: Column) -> Column:
+            return F.position(known["words"], ahead).between(F.lit(1), size - taken)
+
+        def add(known: Column) -> Column:
+            end = taken + F.position(known["words"], ahead) + F.length(known["words"]) - 1
+            return F.when(known.isNull(), state(so_far["found"], F.greatest(F.lit(0), taken - size - 1))).otherwise(
+                state(F.concat(so_far["found"], F.array(F.struct(known["id"].alias("id"), line["at"].alias("at")))),
+                      F.greatest(F.lit(0), end - size - 1)))
+
+        return F.get(F.transform(F.array(F.get(F.filter(_constant(SENTENCES, "id", "words"), begins), 0)), add), 0)
+
+    def versioned(found: Column) -> Column:
+        def name(one: Column, i: Column) -> Column:
+            until = F.coalesce(F.get(found, i + 1)["at"], F.size(lines) + 1)
+            text = F.array_join(F.transform(F.slice(lines, one["at"], until - one["at"]), lambda x: x["text"]), " ")
+            version = F.regexp_extract(text, _VERSION, 1)
+            return F.concat(one["id"], F.when(version != "", F.concat(F.lit("-"), version)).otherwise(""))
+
+        return F.when(F.size(found) > 0, F.transform(found, name)).otherwise(F.array(F.lit("Unknown")))
+
+    numbered = F.transform(lines, lambda x, i: F.struct(x["words"].alias("words"), (i + 1).alias("at")))
+    start = state(F.array().cast("array<struct<id:string,at:int>>"), F.lit(0))
+    return F.aggregate(numbered, start, look, lambda end: versioned(end["found"]))
 
 
 def _match(sequence: Column) -> Column:
@@ -142,8 +183,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     none = F.array().cast("array<string>")
     spoken = F.filter(F.split(F.col("text"), _SENTENCE_END), lambda s: s.rlike(STEMS))
-    normalised = F.transform(spoken, lambda s: F.struct(s.alias("text"), _words(s).alias("words")))
-    sentences = F.when(F.col("text").rlike(STEMS), F.transform(normalised, _identify)).otherwise(none)
+    sentences = F.when(F.col("text").rlike(STEMS), F.flatten(F.transform(spoken, _identify))).otherwise(none)
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
             .select("doc_id", sentences.alias("sentences"))
             .withColumn("licenses", F.when(F.size("sentences") > 0, _match(
