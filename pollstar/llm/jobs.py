@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollstar.llm import decontamination, jaccard_join, licenses, mixing, passages, quality, repeated_strings, secret_scan, sharding, topk
+from pollstar.llm import (decontamination, jaccard_join, language, licenses, mixing, negatives, passages, periodic, quality, repeated_strings,
+                          secret_scan, sharding, topk)
 from pollstar.sources.tables import read_table
 
 #: Spans that every secret scan reports; the other kinds are checked tokens.
@@ -91,3 +92,35 @@ def run_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_duplicate_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document also has, with 80 % of their shingles or more."""
     return passages.near_duplicate_passages(read_table(spark, base_dir, "documents"), words=50, similarity=0.8)
+
+
+def run_language_identification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """doc_id, held_out, lang_pred, score (0 to 1): the language of each document, learned from those not held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~is_held_out(F.col("doc_id"))))
+    return (language.predict(docs.select("doc_id", "text"), model, to="lang_pred")
+            .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs, the one with the most periods, and hashes of all runs and of the text without their repetitions.
+
+    Ties for the most periods go to the earlier start, then to the shorter
+    period; a document without runs has nulls there.
+    """
+    found = periodic.find_periodic_runs(docs)
+    # length / period compared without division, so equal shares are equal.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return (found.withColumn("_most", most)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "_most.start", "_most.length", "_most.period",
+                    F.expr("1000 * _most.length div _most.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def hard_negative_report(table: DataFrame) -> DataFrame:
+    """Every fiftieth vector's five nearest of its label, each with three vectors of other labels at 50 to 95 % of its score."""
+    rows = topk.scaled_vectors(table.withColumn("row", F.struct("vec_id", "label")), vec_id="row")
+    vectors = rows.select("vec_id.vec_id", "vec_id.label", "vector")
+    return negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
