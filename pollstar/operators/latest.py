@@ -19,9 +19,9 @@ def distinct_positions(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(POSITION))
 
 
-def latest_per_key(records: DataFrame, key: str, columns: list[str],
+def latest_per_key(records: DataFrame, key: str | list[str], columns: list[str],
                    order=FILE_ORDER, count_name: str | None = "records") -> DataFrame:
-    """For each ``key`` the whole record that is last in ``order``.
+    """For each ``key`` (a column or several) the whole record that is last in ``order``.
 
     ``records`` may hold re-delivered copies (they are equal, so either one
     serves).  The winner is the first row of a window per key sorted by
@@ -30,15 +30,15 @@ def latest_per_key(records: DataFrame, key: str, columns: list[str],
     hot key costs one row per task.  With ``count_name`` the number of
     distinct positions per key is added from a narrow two-level aggregation.
     """
-    payload = [c for c in columns if c not in order and c != key]
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    winners = (records.select(key, *order, *payload)
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    winners = (records.select(*dict.fromkeys([*keys, *order, *columns]))
                .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n"))
     if not count_name:
         return winners
-    counts = (records.select(key, *POSITION).distinct()
-              .groupBy(key).agg(F.count(F.lit(1)).alias(count_name)))
-    return winners.join(counts, key)
+    counts = (records.select(*dict.fromkeys([*keys, *POSITION])).distinct()
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)))
+    return winners.join(counts, keys)
 
 
 def versions(positions: DataFrame, key: str) -> DataFrame:

@@ -7,9 +7,9 @@ Every load follows the same steps:
 2. check the star's column limits on the batch and stop before any write if a
    record breaks one;
 3. build or merge the three dimensions and write them into the new snapshot;
-4. keep each respondent's last accepted record (file order), look up its
-   dimension ids in the written dimensions and upsert it into the facts;
-5. write the facts into the new snapshot and publish it with one commit.
+4. keep each respondent's last accepted record (file order) with its dimension
+   ids, and put it in place of the stored fact unless that one is newer;
+5. write the buckets of facts that changed and publish all with one commit.
 
 Surrogate keys are a pure function of the stored star and the batch, so a
 repeated or resumed load assigns the same ids, and a batch that was already
@@ -20,21 +20,25 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pollstar.operators.dimensions import (as_table, build_dimension, lookup_ids, max_ids,
                                            merge_dimension)
 from pollstar.operators.latest import latest_per_key
 from pollstar.operators.quality import raw_violations
 from pollstar.operators.records import survey_records, typed_records
-from pollstar.schema import DIMENSIONS, FACT_COLUMNS, STAR_SCHEMAS, TEXT_ATTRIBUTES
+from pollstar.schema import DIMENSIONS, FACT_COLUMNS, FILE_ORDER, STAR_SCHEMAS, TEXT_ATTRIBUTES
 from pollstar.session import new_work_dir
 from pollstar.sources import read_exports, read_star, read_table
-from pollstar.sources.store import SnapshotStore
+from pollstar.sources.csv import EmptyInput
+from pollstar.sources.csv_records import file_digests, listed_files, staged_records, survey_fields
+from pollstar.sources.store import PLACED_FACTS, SnapshotStore, bucket_of
 
 
 log = logging.getLogger(__name__)
@@ -61,15 +65,26 @@ def check_limits(typed: DataFrame, sample: int = 5) -> None:
         raise LoadRejected(f"batch breaks star limits ({shown} ...); nothing was written")
 
 
-def incoming_facts(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Last accepted record per respondent as a fact row with dimension ids."""
+def incoming_facts(typed: DataFrame, dims: dict[str, DataFrame], per_file: bool = False) -> DataFrame:
+    """Last accepted record per respondent as a fact row with dimension ids and the record's place.
+
+    With ``per_file`` it is the last record in each export file.
+    """
     payload = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
-    last = latest_per_key(typed.where(F.col("accepted")), "response_id", payload, count_name=None)
+    key = ["response_id", "source_file"] if per_file else "response_id"
+    last = latest_per_key(typed.where(F.col("accepted")), key, payload, count_name=None)
     with_ids = lookup_ids(last, dims)
     return with_ids.select(
         F.col("response_id").cast("bigint"), "country_id", "employment_id", "dev_type_id",
         F.col("salary").cast("decimal(15,2)").alias("converted_comp_yearly"),
-        F.col("years").cast("decimal(10,2)").alias("years_of_experience"), *TEXT_ATTRIBUTES)
+        F.col("years").cast("decimal(10,2)").alias("years_of_experience"), *TEXT_ATTRIBUTES, *FILE_ORDER)
+
+
+def not_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming facts whose record is not older, in file order, than the one behind the stored fact."""
+    places = stored.where(F.col("source_file").isNotNull()).select("response_id", F.struct(*FILE_ORDER).alias("_stored"))
+    return (incoming.join(places, "response_id", "left")
+            .where(F.col("_stored").isNull() | (F.struct(*FILE_ORDER) >= F.col("_stored"))).drop("_stored"))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str = "response_id") -> DataFrame:
@@ -78,8 +93,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str = "response_id") ->
     Incoming rows replace all stored rows of their key, whole.  Applying the
     same incoming rows to the result again returns the same rows.
     """
-    kept = stored.join(incoming.select(key), key, "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(incoming.select(*FACT_COLUMNS))
+    return stored.join(incoming.select(key), key, "left_anti").unionByName(incoming)
 
 
 def _typed_star(df: DataFrame, table: str) -> DataFrame:
@@ -100,12 +114,6 @@ def _write_dims(spark: SparkSession, dims: dict[str, DataFrame], path: str) -> d
     return {name: read_table(spark, path, DIMENSIONS[name][1]) for name in dims}
 
 
-def _write_facts(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
-    _typed_star(facts, "response_facts").write.mode("errorifexists").parquet(
-        f"{path}/response_facts.parquet")
-    return read_table(spark, path, "response_facts")
-
-
 def _write_report(spark: SparkSession, typed: DataFrame, labels: dict[str, DataFrame], path: str,
                   star: dict[str, DataFrame] | None = None) -> None:
     """Store the load's audit counts and size checks next to the snapshot.
@@ -183,95 +191,190 @@ def batch_identity(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
-               batch_id: str = "first-load", stop_after: str | None = None) -> dict[str, DataFrame]:
-    """Build a new star from scratch: dimensions numbered 1..N, one fact per respondent."""
-    commits = store.commits()
-    done = next((c for c in commits if c["batch_id"] == batch_id), None)
-    if done is not None:
-        return store.read(done)
-    version = commits[-1]["version"] + 1 if commits else 0
-    path = store.snapshot_path(version)
-    typed = batch_records(current, legacy).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check_limits(typed)
-        labels = _labels(typed)
-        try:
-            dims = _write_dims(spark, {n: build_dimension(l) for n, l in _dims_of(labels)}, path)
-            _maybe_stop(stop_after, "dimensions")
-            _write_facts(spark, incoming_facts(typed, dims), path)
-            _write_report(spark, typed, labels, path)
-        finally:
-            release_labels(labels)
-    finally:
-        typed.unpersist()
-    _maybe_stop(stop_after, "facts")
-    store.commit(version, batch_id, path)
-    return read_star(spark, path)
+def ids_in_use(store: SnapshotStore, base) -> dict[str, int]:
+    """Per dimension the highest id that the star of a commit has used, 0 for none.
+
+    Facts taken over from elsewhere may refer to ids that no member has; such
+    an id must not come to mean a new label.  Loads note what they found, so only
+    a first load onto such facts has to look at them.
+    """
+    if base is None:
+        return dict.fromkeys(DIMENSIONS, 0)
+    star = store.read(base)
+    ids = {name: (star[table], id_col) for name, (_, table, id_col, _) in DIMENSIONS.items()}
+    if base["ids_before"] is None:
+        ids |= {f"facts {name}": (star["response_facts"], spec[2]) for name, spec in DIMENSIONS.items()}
+    found = max_ids(ids)
+    before = base["ids_before"] or {name: found[f"facts {name}"] for name in DIMENSIONS}
+    return {name: max(found[name], before[name]) for name in DIMENSIONS}
+
+
+#: Called with a load's new facts, the stored ones that they replace and the folder of the load.
+Hook = Callable[[DataFrame, DataFrame, str], None]
 
 
-def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
-                     batch_id: str, stop_after: str | None = None, report: bool = True) -> dict[str, DataFrame]:
-    """Upsert one batch into the newest committed star of ``store``.
+def load_batch(spark: SparkSession, records: DataFrame, store: SnapshotStore, batch_id: str, stop_after: str | None = None,
+               report: bool = True, anew: bool = False, keep_versions: bool = True, also: Hook | None = None) -> dict[str, DataFrame]:
+    """Load survey records (canonical fields with their place) into the newest star of ``store``.
 
-    Stored dimension ids never change; unseen labels get ids after the stored
-    maximum in code-point order.  A batch id that is already committed returns
-    that snapshot without applying the batch again.  Each finished step (the
+    Stored dimension ids never change; unseen labels get ids after the highest
+    in use, in code-point order.  A stored fact gives way to a record that is not older in file
+    order, so batches can arrive in any order.  A batch id that is already
+    committed is not applied again.  Each finished step (the
     merged dimensions, then the facts) is recorded durably; a restart of the
     same batch reuses recorded steps and does only the rest.
+
+    With ``anew`` the star starts empty.  ``keep_versions`` keeps every file's
+    own last records too, so that ``withdraw_file`` can take the file back.
     """
     commits = store.commits()
     done = next((c for c in commits if c["batch_id"] == batch_id), None)
     if done is not None:
         return store.read(done)
-    if not commits:
+    if not commits and not anew:
         raise FileNotFoundError("the store has no committed star to load into")
-    base = commits[-1]
-    stored = store.read(base)
-    version = base["version"] + 1
+    base = None if anew else commits[-1]
+    version = commits[-1]["version"] + 1 if commits else 0
+    buckets = base["buckets"] if base is not None and base["buckets"] else store.buckets
     steps = store.progress(batch_id, version)
+    before = ids_in_use(store, base)
     # The parsed batch feeds the limit check, the labels and the facts; it is
     # kept (spilling to disk if needed) so the raw files are parsed once.
-    typed = batch_records(current, legacy).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = None
     try:
         if "dimensions" in steps:
             dims_path = steps["dimensions"]
             dims = {n: read_table(spark, dims_path, DIMENSIONS[n][1]) for n in DIMENSIONS}
-            all_labels = None
         else:
             check_limits(typed)
             dims_path = store.attempt_path("v", version)
-            all_labels = _labels(typed)
-            merged = {}
-            tops = max_ids({n: (stored[DIMENSIONS[n][1]], DIMENSIONS[n][2]) for n in DIMENSIONS})
-            for name, labels in _dims_of(all_labels):
-                _, table, id_col, label_col = DIMENSIONS[name]
-                merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col,
-                                               offset=tops[name])
-            dims = _write_dims(spark, merged, dims_path)
+            labels = _labels(typed)
+            stored = None if base is None else store.read(base)
+            dims = _write_dims(spark, {
+                name: build_dimension(found) if stored is None else merge_dimension(
+                    stored[DIMENSIONS[name][1]], found.select("label"), *DIMENSIONS[name][2:], offset=before[name])
+                for name, found in _dims_of(labels)}, dims_path)
             store.record_progress(batch_id, version, "dimensions", dims_path)
         _maybe_stop(stop_after, "dimensions")
-        if "facts" in steps:
-            facts_path = steps["facts"]
-        else:
-            facts_path = store.attempt_path("f", version)
-            _write_facts(spark, upsert(stored["response_facts"], incoming_facts(typed, dims)), facts_path)
+        facts_path = steps.get("facts") or store.attempt_path("f", version)
+        versions_path = f"{facts_path}/versions.parquet" if keep_versions else None
+        if "facts" not in steps:
+            incoming = incoming_facts(typed, dims, per_file=keep_versions)
+            if keep_versions:
+                store.write_bucketed(incoming, versions_path, buckets)
+                incoming = latest_per_key(store.versions_in(versions_path), "response_id", PLACED_FACTS.names, count_name=None)
+            _replace_facts(store, base, incoming, facts_path, buckets, also)
             if report:
-                if all_labels is None:
-                    all_labels = _labels(typed)
+                labels = labels or _labels(typed)
                 star = {DIMENSIONS[n][1]: dims[n] for n in DIMENSIONS}
-                star["response_facts"] = read_table(spark, facts_path, "response_facts")
-                _write_report(spark, typed, all_labels, facts_path, star)
+                star["response_facts"] = store.facts({"facts_path": facts_path, "buckets": buckets})
+                _write_report(spark, typed, labels, facts_path, star)
             store.record_progress(batch_id, version, "facts", facts_path)
-        if all_labels is not None:
-            release_labels(all_labels)
     finally:
+        if labels is not None:
+            release_labels(labels)
         typed.unpersist()
     _maybe_stop(stop_after, "facts")
-    store.commit(version, batch_id, dims_path, facts_path)
+    store.commit(version, batch_id, dims_path, facts_path, buckets, before, versions_path)
     return store.read(store.find(batch_id))
 
 
+def _replace_facts(store: SnapshotStore, base, incoming: DataFrame, path: str, buckets: int, also: Hook | None) -> None:
+    """Write the buckets that incoming facts fall into, with these in place of older ones."""
+    if base is None:
+        store.write_facts(incoming, path, buckets)
+        return
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = None  # a plain table is divided into buckets as a whole
+    if base["buckets"] is not None:
+        touched = {r["b"] for r in incoming.select(bucket_of(buckets).alias("b")).distinct().collect()}
+    stored = store.facts(base, touched)
+    newer = not_outdated(incoming, stored)
+    store.write_facts(upsert(stored, newer), path, buckets, base if touched is not None else None, touched)
+    if also is not None:
+        also(newer, stored.join(newer.select("response_id"), "response_id", "left_semi"), path)
+    incoming.unpersist()
+
+
+def first_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore,
+               batch_id: str = "first-load", stop_after: str | None = None, keep_versions: bool = True) -> dict[str, DataFrame]:
+    """Build a new star from scratch: dimensions numbered 1..N, one fact per respondent."""
+    return load_batch(spark, survey_records(current, legacy), store, batch_id, stop_after, anew=True, keep_versions=keep_versions)
+
+
+def incremental_load(spark: SparkSession, current: DataFrame, legacy: DataFrame, store: SnapshotStore, batch_id: str,
+                     stop_after: str | None = None, report: bool = True, keep_versions: bool = True) -> dict[str, DataFrame]:
+    """Upsert one batch of both export layouts into the newest committed star of ``store`` (see ``load_batch``)."""
+    return load_batch(spark, survey_records(current, legacy), store, batch_id, stop_after, report, keep_versions=keep_versions)
+
+
+def withdraw_file(spark: SparkSession, store: SnapshotStore, source_file: str) -> dict[str, DataFrame]:
+    """Take an export file back out of the star, as if it had never been loaded.
+
+    Respondents whose fact came from the file return to their last record
+    in any other file, or to the facts that were there before any file; those
+    known only from the file leave the star.  Dimensions stay as they are.
+    Withdrawing a file again changes nothing; loading it again brings it back.
+    """
+    commits = store.commits()
+    base = commits[-1]
+    # Loads up to the last one that kept no versions are the ground that can't be taken apart.
+    ground = max((i for i, c in enumerate(commits) if c["versions_path"] is None and c["withdrawn"] is None), default=None)
+    loads = commits if ground is None else commits[ground + 1:]
+    withdrawn = {c["withdrawn"]: c["version"] for c in loads if c["withdrawn"] is not None}
+    since = withdrawn.get(source_file, -1)
+    own = F.col("source_file") == source_file
+    if not any(store.versions_in(c["versions_path"]).where(own).take(1) for c in loads if c["versions_path"] and c["version"] > since):
+        if source_file not in withdrawn:
+            raise ValueError(f"no load since {commits[ground]['batch_id'] if ground is not None else 'the start'} holds the file {source_file}")
+        return store.read(base)
+    withdrawn[source_file] = base["version"]
+
+    facts = store.facts(base)
+    gone = facts.where(own).select("response_id").persist(StorageLevel.MEMORY_AND_DISK)
+    buckets = base["buckets"]
+    touched = {r["b"] for r in gone.select(bucket_of(buckets).alias("b")).distinct().collect()}
+    earlier = []
+    for c in loads:
+        if c["versions_path"]:
+            dead = [name for name, version in withdrawn.items() if version >= c["version"]]
+            rows = store.versions_in(c["versions_path"], touched).where(~F.col("source_file").isin(dead))
+            earlier.append(rows.withColumn("_load", F.lit(c["version"])))
+    if ground is not None:
+        earlier.append(store.facts(commits[ground], touched).withColumn("_load", F.lit(-1)))
+    # Facts of unknown origin have no place and come last; all rows that a respondent had there return.
+    order = [F.col(c).desc_nulls_last() for c in (*FILE_ORDER, "_load")]
+    restored = (reduce(DataFrame.unionByName, earlier).join(gone, "response_id", "left_semi")
+                .withColumn("_n", F.rank().over(Window.partitionBy("response_id").orderBy(*order)))
+                .where(F.col("_n") == 1).drop("_n", "_load"))
+    version, path = base["version"] + 1, store.attempt_path("f", base["version"] + 1)
+    kept = store.facts(base, touched).where(F.col("source_file").isNull() | ~own)
+    store.write_facts(kept.unionByName(restored), path, buckets, base, touched)
+    gone.unpersist()
+    store.commit(version, f"withdraw:{source_file}:{version}", base["path"], path, buckets, ids_in_use(store, base), withdrawn=source_file)
+    return store.read(store.latest())
+
+
+def label_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+    """dimension, label and first_batch: the load that added each label, null for labels from before the first load.
+
+    Every load notes the highest ids before it, and new labels get higher ones.
+    So a label came with the last load that began below its id.
+    """
+    commits = store.commits()
+    start = max((i for i, c in enumerate(commits) if c["ids_before"] is None), default=-1)
+    began = [(name, c["version"], c["batch_id"], c["ids_before"][name]) for c in commits[start + 1:] for name in DIMENSIONS]
+    loads = spark.createDataFrame(began, "dimension string, version int, first_batch string, before int")
+    # Of loads that began at the same id only the last can have added labels.
+    loads = loads.groupBy("dimension", "before").agg(F.max_by("first_batch", "version").alias("first_batch"))
+    upto = F.lead("before").over(Window.partitionBy("dimension").orderBy("before"))
+    loads = loads.withColumn("upto", F.coalesce(upto, F.lit(2**31 - 1)))
+    members = dimension_members(store.tables())
+    added = (members["dimension"] == loads["dimension"]) & (members["id"] > loads["before"]) & (members["id"] <= loads["upto"])
+    return members.join(loads, added, "left").select(members["dimension"], "label", "first_batch")
+
+
 def export_files(current: DataFrame, legacy: DataFrame) -> list[tuple[str, str]]:
     """``(layout, source_file)`` of every export file in file order (few rows)."""
     files = (current.select(F.lit("current").alias("layout"), "source_file", "exported_at")
@@ -391,24 +494,36 @@ def run_salary_percentile_from_raw(spark: SparkSession, base_dir: str, store_roo
 
 def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | None = None,
                legacy_csv: str | None = None, batch_id: str | None = None) -> dict[str, DataFrame]:
-    """Load headed CSV exports (either layout, or both) into the store's star.
+    """Load the headed CSV exports of one or two folders that the store has not loaded yet.
 
-    Files are read as all-text rows, each with its own header's column names.
-    A folder whose files are unchanged is not loaded again; new or changed
-    files make a new batch.  The
-    load is then an ``incremental_load`` (into an empty star it numbers every
-    dimension from 1, as a first load does).
+    Files of both layouts may lie in one folder; each is read by its own header.  Files
+    with the path, length and time of a loaded one are not read again, and
+    files that were only rewritten with the same records are not loaded again.
+    Without new files nothing changes.
     """
-    from pollstar.sources.csv import csv_contents, read_survey_csv
-
-    cur = read_survey_csv(spark, current_csv) if current_csv else None
-    leg = read_survey_csv(spark, legacy_csv) if legacy_csv else None
-    if cur is None and leg is None:
+    folders = [path for path in (current_csv, legacy_csv) if path]
+    if not folders:
         raise ValueError("give at least one CSV location")
-    cur = cur if cur is not None else leg.limit(0)
-    leg = leg if leg is not None else cur.limit(0)
-    bid = batch_id or batch_identity("csv", *[csv_contents(spark, path) if path else "" for path in (current_csv, legacy_csv)])
-    return incremental_load(spark, cur, leg, store, bid)
+    listed = reduce(DataFrame.unionByName, [listed_files(spark, path) for path in folders])
+    known = store.loaded_files()
+    fresh = listed.join(known, ["file", "length", "modified"], "left_anti")
+    files = [r["file"] for r in fresh.select("file").collect()]
+    if not files:
+        if listed.isEmpty():
+            raise EmptyInput(f"no CSV files under {', '.join(folders)}")
+        return store.tables()
+    records = staged_records(spark, files)
+    read = fresh.join(file_digests(records), "file", "left").withColumn("digest", F.coalesce("digest", F.lit("0")))
+    changed = read.join(known, ["file", "digest"], "left_anti").persist()
+    contents = sorted(f"{r['file']} {r['digest']}" for r in changed.select("file", "digest").collect())
+    if not contents:
+        store.note_files(read, store.latest()["batch_id"])
+        return store.tables()
+    bid = batch_id or batch_identity("csv", *contents)
+    rows = survey_fields(records.join(changed.select("file"), "file", "left_semi"), changed.select("file", "length", "modified"))
+    store.note_files(read, bid)
+    changed.unpersist()
+    return load_batch(spark, rows, store, bid)
 
 
 def load_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
@@ -430,7 +545,6 @@ def load_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
                 raise
     history = commits.select("version", "batch_id", "committed_at", "path", "facts_path")
     if audits:
-        from functools import reduce
         history = history.join(reduce(lambda a, b: a.unionByName(b), audits), "version", "left")
     return history.orderBy("version")
 

@@ -7,6 +7,11 @@ a mix.  A load that is stopped before its commit leaves only an unpublished
 folder; the next attempt of the same batch writes a new one.  The log is a
 Parquet dataset written through Spark, so the store works on any file system
 Spark can write to.
+
+Facts lie in buckets by a hash of the respondent.  A load writes only the
+buckets that it touches and lists every bucket's current folder, so its cost
+follows the batch and not the star.  Each fact keeps the place of its record
+in the export files; with that a later load can tell whether it is newer.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from pollstar.schema import STAR_SCHEMAS
+from pollstar.schema import FACT_COLUMNS, RESPONSE_FACTS, STAR_SCHEMAS
 from pollstar.sources.tables import read_star, read_table
 
 DIM_TABLES = ("country_dim", "employment_dim", "dev_type_dim")
@@ -30,6 +35,29 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
     # Folder of the fact table when it was written apart from the dimensions.
     T.StructField("facts_path", T.StringType(), True),
+    # Number of buckets that the facts are in; null for one plain table.
+    T.StructField("buckets", T.IntegerType(), True),
+    # Per dimension, the highest id in use before this load.
+    T.StructField("ids_before", T.MapType(T.StringType(), T.IntegerType()), True),
+    # Folder of every file's own last records, kept so that a file can be taken back.
+    T.StructField("versions_path", T.StringType(), True),
+    # Export file that this commit took back out of the star.
+    T.StructField("withdrawn", T.StringType(), True),
+])
+
+#: Facts with the place of the record that they come from; null for facts of unknown origin.
+PLACED_FACTS = T.StructType([T.StructField(f.name, f.dataType) for f in RESPONSE_FACTS] + [
+    T.StructField("exported_at", T.TimestampType()), T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.LongType())])
+
+FOLDERS = T.StructType([T.StructField("bucket", T.IntegerType(), False), T.StructField("folder", T.StringType(), False)])
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("file", T.StringType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("modified", T.TimestampType(), False),
+    T.StructField("digest", T.StringType(), False),
 ])
 
 PROGRESS_SCHEMA = T.StructType([
@@ -40,12 +68,22 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
+def bucket_of(buckets: int, key: str = "response_id"):
+    """The bucket of a respondent."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class SnapshotStore:
-    """Star snapshots under ``root``: ``v000001/<table>.parquet`` and ``_commits``."""
+    """Star snapshots under ``root``: ``v000001/<table>.parquet`` and ``_commits``.
+
+    ``buckets`` is the number of buckets that a store's first load puts facts
+    in; later loads keep it.  Choose it so that a bucket stays below a few GB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     @property
     def log_path(self) -> str:
@@ -78,9 +116,10 @@ class SnapshotStore:
         last = self.latest()
         return 0 if last is None else last["version"] + 1
 
-    def commit(self, version: int, batch_id: str, path: str, facts_path: str | None = None) -> None:
+    def commit(self, version: int, batch_id: str, path: str, facts_path: str | None = None, buckets: int | None = None,
+               ids_before: dict[str, int] | None = None, versions_path: str | None = None, withdrawn: str | None = None) -> None:
         """Publish ``path`` (and ``facts_path``) as ``version``: one appended row in the log."""
-        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc), facts_path)]
+        row = [(version, batch_id, path, dt.datetime.now(dt.timezone.utc), facts_path, buckets, ids_before, versions_path, withdrawn)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
 
@@ -109,11 +148,68 @@ class SnapshotStore:
         if not self.commits():
             self.commit(0, batch_id, base_dir)
 
+    # -- facts in buckets -------------------------------------------------------------------
+
+    def _folders(self, commit) -> dict[int, str]:
+        """The current folder of every bucket that has facts."""
+        listed = self.spark.read.schema(FOLDERS).parquet(f"{commit['facts_path']}/_buckets.parquet")
+        return {r["bucket"]: r["folder"] for r in listed.collect()}
+
+    def facts(self, commit, buckets: set[int] | None = None) -> DataFrame:
+        """The facts of a commit (or of some of its buckets) with the place of their record."""
+        if commit["buckets"] is None:
+            plain = read_table(self.spark, commit["facts_path"] or commit["path"], "response_facts")
+            return plain.select(*[F.col(f.name).cast(f.dataType) if f.name in plain.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in PLACED_FACTS])
+        folders = [f for b, f in self._folders(commit).items() if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], PLACED_FACTS)
+        return self.spark.read.schema(PLACED_FACTS).parquet(*folders)
+
+    def write_bucketed(self, facts: DataFrame, path: str, buckets: int) -> str:
+        """Write placed facts with a folder per bucket; large buckets are written by several tasks."""
+        (facts.select(*PLACED_FACTS.names, bucket_of(buckets).alias("bucket")).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").mode("errorifexists").parquet(path))
+        return path
+
+    def write_facts(self, facts: DataFrame, path: str, buckets: int, base=None, touched: set[int] | None = None) -> None:
+        """Write the facts of the ``touched`` buckets under ``path``; the others stay where ``base`` has them."""
+        data = self.write_bucketed(facts, f"{path}/response_facts.parquet", buckets)
+        written = self.spark.read.schema(FOLDERS[:1]).parquet(data).distinct().collect()
+        folders = {} if base is None or touched is None else {b: f for b, f in self._folders(base).items() if b not in touched}
+        folders |= {r["bucket"]: f"{data}/bucket={r['bucket']}" for r in written}
+        (self.spark.createDataFrame(sorted(folders.items()), FOLDERS).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{path}/_buckets.parquet"))
+
+    def versions_in(self, path: str, buckets: set[int] | None = None) -> DataFrame:
+        """A load's last record of every respondent in each of its files, as placed facts."""
+        rows = self.spark.read.schema(T.StructType(PLACED_FACTS.fields + [FOLDERS["bucket"]])).parquet(path)
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(sorted(buckets)))).select(*PLACED_FACTS.names)
+
+    # -- files loaded so far ----------------------------------------------------------------
+
+    def loaded_files(self) -> DataFrame:
+        """Files of all committed loads: a load that never committed has loaded nothing."""
+        try:
+            noted = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/_files")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return noted.join(self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).select("batch_id"), "batch_id", "left_semi")
+
+    def note_files(self, files: DataFrame, batch_id: str) -> None:
+        """Note the files (file, length, modified, digest) that a load is about to commit."""
+        (files.select(F.lit(batch_id).alias("batch_id"), "file", "length", "modified", "digest").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_files"))
+
+    # -- whole stars ------------------------------------------------------------------------
+
     def read(self, commit) -> dict[str, DataFrame]:
         """The star tables of one commit row (as returned by ``commits()``)."""
-        facts_path = commit["facts_path"] or commit["path"]
-        return {**{t: read_table(self.spark, commit["path"], t) for t in DIM_TABLES},
-                "response_facts": read_table(self.spark, facts_path, "response_facts")}
+        if commit["buckets"] is None:
+            facts = read_table(self.spark, commit["facts_path"] or commit["path"], "response_facts")
+        else:
+            facts = self.facts(commit).select(*FACT_COLUMNS)
+        return {**{t: read_table(self.spark, commit["path"], t) for t in DIM_TABLES}, "response_facts": facts}
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         """The star tables of ``version`` (default: newest committed)."""

@@ -10,15 +10,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pollstar.functions import clean_text
-from pollstar.operators.dimensions import as_table, merge_dimension
-from pollstar.operators.latest import distinct_positions, latest_per_key
+from pollstar.operators.latest import distinct_positions
 from pollstar.operators.multivalue import mentions
 from pollstar.operators.ranking import top_k_per_group
-from pollstar.operators.records import classify, resolve_headers, typed_records
-from pollstar.plans.loads import (_dims_of, _labels, _write_dims, _write_facts, check_limits,
-                                  release_labels, upsert)
+from pollstar.operators.records import classify, resolve_headers
+from pollstar.plans.loads import load_batch
 from pollstar.plans.reports import profile_view
-from pollstar.schema import DIMENSIONS, FILE_ORDER, TEXT_ATTRIBUTES
 from pollstar.sources.store import SnapshotStore
 from pollstar.sources.tables import read_table
 
@@ -66,13 +63,6 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
     q.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 class EpochOutput:
     """Per-batch outputs of a ``foreachBatch`` sink, published by a commit log.
 
@@ -215,7 +205,6 @@ def streaming_daily_submissions(spark: SparkSession, records: DataFrame, out_dir
 
 # -- star ingest -----------------------------------------------------------------------------
 
-POSITIONS = "response_positions"
 TECH_COUNTS = "technology_counts"
 
 
@@ -226,68 +215,32 @@ def _mention_counts(facts: DataFrame, countries: DataFrame, sign: int) -> DataFr
             .groupBy("country", "technology").agg((F.count(F.lit(1)) * sign).alias("usage_count")))
 
 
-def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotStore, batch_id: str) -> bool:
-    """Upsert one micro-batch into the newest star of ``store``; False if already applied.
+def apply_stream_batch(spark: SparkSession, batch: DataFrame, store: SnapshotStore, batch_id: str, count_mentions: bool = False) -> None:
+    """Load one micro-batch into the newest star of ``store``, by the rules of every load.
 
-    Besides the star, the snapshot keeps each respondent's winning position and
-    the mention counts per (country, technology).  A record replaces the stored
-    one only if it is later in file order, so files arriving out of order give
-    the same star; the counts are updated by the difference between replaced
-    and incoming rows.
+    With ``count_mentions`` the load also leaves the mention counts per
+    (country, technology), updated by the difference between replaced and new
+    facts.  After a load that left none they are counted afresh.
     """
-    if store.find(batch_id) is not None:
-        return False
     base = store.latest()
-    stored = store.tables(base["version"])
-    base_path = base["path"]
-    typed = typed_records(batch).persist()
-    try:
-        check_limits(typed)
-        version = base["version"] + 1
-        path = store.snapshot_path(version)
-        all_labels = _labels(typed)
-        merged = {}
-        for name, labels in _dims_of(all_labels):
-            _, table, id_col, label_col = DIMENSIONS[name]
-            merged[name] = merge_dimension(stored[table], labels.select("label"), id_col, label_col)
-        dims = _write_dims(spark, merged, path)
-        release_labels(all_labels)
-
-        payload = ["country", "employment", "developer_type", "salary", "years", *TEXT_ATTRIBUTES]
-        last = latest_per_key(typed.where(F.col("accepted")), "response_id", payload, count_name=None)
-        old_pos = _read_or_empty(spark, f"{base_path}/{POSITIONS}.parquet", T.StructType([
-            T.StructField("response_id", T.LongType()), T.StructField("exported_at", T.TimestampType()),
-            T.StructField("source_file", _S), T.StructField("line_no", T.LongType())]))
-        guarded = (last.join(old_pos.select("response_id", F.struct(*FILE_ORDER).alias("_old")), "response_id", "left")
-                   .where(F.col("_old").isNull() | (F.struct(*FILE_ORDER) > F.col("_old"))).drop("_old"))
-        from pollstar.operators.dimensions import lookup_ids
-        incoming = lookup_ids(guarded, dims).select(
-            F.col("response_id").cast("bigint"), "country_id", "employment_id", "dev_type_id",
-            F.col("salary").alias("converted_comp_yearly"), F.col("years").alias("years_of_experience"),
-            *TEXT_ATTRIBUTES, *FILE_ORDER).persist()
-        replaced = stored["response_facts"].join(incoming.select("response_id"), "response_id", "left_semi")
-        facts = upsert(stored["response_facts"], incoming)
-        _write_facts(spark, facts, path)
-        new_pos = (old_pos.join(incoming.select("response_id"), "response_id", "left_anti")
-                   .unionByName(incoming.select("response_id", *FILE_ORDER)))
-        new_pos.write.mode("errorifexists").parquet(f"{path}/{POSITIONS}.parquet")
-
-        countries = as_table(read_table(spark, path, "country_dim").select(
-            F.col("country_id").alias("id"), F.col("country").alias("label")), "country")
+
+    def counted(new: DataFrame, replaced: DataFrame, path: str) -> None:
+        stored = store.read(base)
+        # Stored facts only refer to stored countries; new ones may need those that this load has just added.
+        countries = read_table(spark, store.progress(batch_id, base["version"] + 1)["dimensions"], "country_dim")
         try:
-            old_counts = spark.read.parquet(f"{base_path}/{TECH_COUNTS}.parquet")
-        except AnalysisException:
-            old_counts = _mention_counts(stored["response_facts"], countries, 1)
-        delta = _mention_counts(incoming, countries, 1).unionByName(_mention_counts(replaced, countries, -1))
-        counts = (old_counts.unionByName(delta).groupBy("country", "technology")
+            old = spark.read.parquet(f"{base['facts_path'] or base['path']}/{TECH_COUNTS}.parquet")
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            old = _mention_counts(stored["response_facts"], countries, 1)
+        delta = _mention_counts(new, countries, 1).unionByName(_mention_counts(replaced, countries, -1))
+        counts = (old.unionByName(delta).groupBy("country", "technology")
                   .agg(F.sum("usage_count").cast("bigint").alias("usage_count"))
                   .where(F.col("usage_count") > 0))
         counts.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{TECH_COUNTS}.parquet")
-        store.commit(version, batch_id, path)
-        incoming.unpersist()
-    finally:
-        typed.unpersist()
-    return True
+
+    load_batch(spark, batch, store, batch_id, report=False, also=counted if count_mentions else None)
 
 
 def top_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -304,9 +257,9 @@ def streaming_ingest(spark: SparkSession, records: DataFrame, store: SnapshotSto
         if batch.isEmpty():
             return
         # The checkpoint names the stream, so two streams into one store never share batch ids.
-        apply_stream_batch(spark, batch, store, f"stream:{checkpoint}:{epoch}")
+        apply_stream_batch(spark, batch, store, f"stream:{checkpoint}:{epoch}", count_mentions=answers is not None)
         if answers is not None:
-            latest = store.latest()["path"]
+            latest = store.latest()["facts_path"]
             answers.publish(epoch, {"top": top_from_counts(spark.read.parquet(f"{latest}/{TECH_COUNTS}.parquet"))})
 
     _run(records, sink, checkpoint)

@@ -6,7 +6,8 @@ import pytest
 
 from pollstar.functions.numbers import parse_money, with_money
 from pollstar.plans import loads
-from pollstar.sources.csv import EmptyInput, read_survey_csv
+from pollstar.sources.csv import EmptyInput
+from pollstar.sources.csv_records import read_survey_files
 from pollstar.sources.store import empty_store
 
 
@@ -19,7 +20,7 @@ def write(folder, name, *lines):
 def test_own_headers_and_ragged_lines(spark, scratch):
     write(scratch, "a.csv", "ResponseId,Country,Employment", "1,Peru,Full", "2,Chile", "3,Cuba,Part,extra,more")
     write(scratch, "b.csv", "Employment,Country,ResponseId,Age", "Full,Mali,4,30")
-    rows = {(r.ResponseId, r.Country, r.Employment, r.Age, r.source_file) for r in read_survey_csv(spark, scratch).collect()}
+    rows = {(r.response_id_text, r.country, r.employment, r.age, r.source_file) for r in read_survey_files(spark, scratch).collect()}
     assert rows == {("1", "Peru", "Full", None, "a.csv"), ("2", "Chile", None, None, "a.csv"),
                     ("3", "Cuba", "Part", None, "a.csv"), ("4", "Mali", "Full", "30", "b.csv")}
 
@@ -28,9 +29,9 @@ def test_files_without_records_stop_the_read(spark, scratch):
     write(scratch, "a.csv", "ResponseId,Country", "1,Peru")
     write(scratch, "empty.csv")
     with pytest.raises(EmptyInput):
-        read_survey_csv(spark, scratch)
+        read_survey_files(spark, scratch)
     with pytest.raises(EmptyInput):
-        read_survey_csv(spark, scratch + "/none")
+        read_survey_files(spark, scratch + "/none")
 
 
 def test_new_files_of_a_known_folder_are_loaded(spark, scratch):

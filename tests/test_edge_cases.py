@@ -98,8 +98,8 @@ def test_null_tokens_opt_in(spark):
 
 
 def test_repeated_survey_header_is_refused(spark, tmp_path):
-    from pollstar.sources.csv import read_survey_csv
+    from pollstar.sources.csv_records import read_survey_files
     # Made-up export for the test: the country column appears twice under case variants.
     (tmp_path / "a.csv").write_text("ResponseId,Country,country\n1,Chile,Peru\n")
     with pytest.raises(ValueError):
-        read_survey_csv(spark, str(tmp_path))
+        read_survey_files(spark, str(tmp_path))

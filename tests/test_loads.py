@@ -52,7 +52,7 @@ def test_incremental_load_keeps_ids_and_unrelated_rows(spark, small, scratch):
         old = set(rows_of(stored[table]))
         merged = rows_of(new[table])
         assert old <= set(merged)
-        top = max(r[0] for r in old)
+        top = max(r[0] for r in old | set(rows_of(stored["response_facts"].select(F.coalesce(id_col, F.lit(0))))))
         added = sorted((r for r in merged if r not in old), key=lambda r: r[0])
         assert [r[0] for r in added] == list(range(top + 1, top + 1 + len(added)))
         assert [r[1] for r in added] == sorted((r[1] for r in added), key=lambda s: s.encode())
@@ -159,6 +159,8 @@ def test_sequential_loads_number_labels_by_first_file(spark, small, scratch):
     recs = brute.records(small)
     order = sorted({(r["exported_at"], r["source_file"]) for r in recs})
     expected = []
+    used = {c: [i for i in col.to_pylist() if i is not None] for c, col in zip(
+        *(lambda t: (t.column_names, t.columns))(pq.read_table(f"{small}/response_facts.parquet", columns=["country_id", "employment_id", "dev_type_id"])), strict=True)}
     for dim, field, table, id_col, label_col in (
             ("country", "country", "country_dim", "country_id", "country"),
             ("employment", "employment", "employment_dim", "employment_id", "employment_type"),
@@ -167,7 +169,7 @@ def test_sequential_loads_number_labels_by_first_file(spark, small, scratch):
         for _, f in order:
             new = sorted({brute.clean(r[field]) for r in recs if r["source_file"] == f} - set(ids) - {None},
                          key=lambda s: s.encode())
-            top = max(ids.values())
+            top = max([*ids.values(), *used[id_col]])
             ids.update({label: top + i for i, label in enumerate(new, start=1)})
         expected += [(dim, i, label) for label, i in ids.items()]
     assert Counter(members) == Counter(expected)
