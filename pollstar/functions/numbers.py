@@ -65,9 +65,14 @@ def parse_decimal(text, precision: int, scale: int) -> tuple[Column, Column]:
     return value, overflow
 
 
+def _money_text(text) -> Column:
+    """Pay without its ',' and '$', the white space that they leave outside, and then without any '_'."""
+    return F.translate(clean_text(F.translate(clean_text(text), ",$", "")), "_", "")
+
+
 def parse_money(text) -> tuple[Column, Column]:
-    """Yearly pay: clean, delete every ',' and '$', parse as decimal(15,2)."""
-    return parse_decimal(F.translate(clean_text(text), ",$", ""), 15, 2)
+    """Yearly pay as decimal(15,2); '$ 1,200.5' and '1__200.50' are 1200.50."""
+    return parse_decimal(_money_text(text), 15, 2)
 
 
 def parse_years(text) -> tuple[Column, Column]:
@@ -113,9 +118,9 @@ def with_decimal(df, text: str, value: str, overflow: str, precision: int, scale
 
 
 def with_money(df, raw: str, value: str = "salary", overflow: str = "comp_overflow"):
-    """Yearly pay from raw text: clean, delete ',' and '$', parse as decimal(15,2)."""
+    """Yearly pay from raw text (see ``parse_money``)."""
     tmp = f"_{value}_text"
-    df = df.withColumn(tmp, F.translate(clean_text(raw), ",$", ""))
+    df = df.withColumn(tmp, _money_text(raw))
     return with_decimal(df, tmp, value, overflow, 15, 2).drop(tmp)
 
 

@@ -37,7 +37,7 @@ from pollstar.schema import DIMENSIONS, FACT_COLUMNS, FILE_ORDER, STAR_SCHEMAS,
 from pollstar.session import new_work_dir
 from pollstar.sources import read_exports, read_star, read_table
 from pollstar.sources.csv import EmptyInput
-from pollstar.sources.csv_records import file_digests, listed_files, staged_records, survey_fields
+from pollstar.sources.csv_records import file_digests, listed_files, read_survey_files, staged_records, survey_fields
 from pollstar.sources.store import PLACED_FACTS, SnapshotStore, bucket_of
 
 
@@ -317,7 +317,7 @@ def withdraw_file(spark: SparkSession, store: SnapshotStore, source_file: str) -
     known only from the file leave the star.  Dimensions stay as they are.
     Withdrawing a file again changes nothing; loading it again brings it back.
     """
-    commits = store.commits()
+    commits = store.loads()
     base = commits[-1]
     # Loads up to the last one that kept no versions are the ground that can't be taken apart.
     ground = max((i for i, c in enumerate(commits) if c["versions_path"] is None and c["withdrawn"] is None), default=None)
@@ -362,9 +362,7 @@ def label_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     Every load notes the highest ids before it, and new labels get higher ones.
     So a label came with the last load that began below its id.
     """
-    commits = store.commits()
-    start = max((i for i, c in enumerate(commits) if c["ids_before"] is None), default=-1)
-    began = [(name, c["version"], c["batch_id"], c["ids_before"][name]) for c in commits[start + 1:] for name in DIMENSIONS]
+    began = [(name, c["version"], c["batch_id"], c["ids_before"][name]) for c in store.loads() if c["ids_before"] for name in DIMENSIONS]
     loads = spark.createDataFrame(began, "dimension string, version int, first_batch string, before int")
     # Of loads that began at the same id only the last can have added labels.
     loads = loads.groupBy("dimension", "before").agg(F.max_by("first_batch", "version").alias("first_batch"))
@@ -399,6 +397,12 @@ def sequential_loads(spark: SparkSession, current: DataFrame, legacy: DataFrame,
     return tables
 
 
+def labelled_facts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Facts with labels in place of dimension ids; null where an id is null or has no member."""
+    from pollstar.plans.reports import profile_view
+    return profile_view(tables).drop("has_dangling_key")
+
+
 def dimension_members(tables: dict[str, DataFrame]) -> DataFrame:
     """``(dimension, id, label)`` of the three dimensions of a star."""
     parts = []
@@ -440,13 +444,13 @@ def _seeded_store(spark: SparkSession, base_dir: str, store_root: str | None) ->
 
 def run_survey_first_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "star"))
-    return first_load(spark, *read_exports(spark, base_dir), store)["response_facts"]
+    return first_load(spark, *read_exports(spark, base_dir), store, keep_versions=False)["response_facts"]
 
 
 def run_survey_incremental_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     store = _seeded_store(spark, base_dir, store_root)
     batch = batch_identity(base_dir, "survey_export", "survey_export_legacy")
-    return incremental_load(spark, *read_exports(spark, base_dir), store, batch)["response_facts"]
+    return incremental_load(spark, *read_exports(spark, base_dir), store, batch, keep_versions=False)["response_facts"]
 
 
 def run_upsert_facts(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
@@ -488,7 +492,7 @@ def run_salary_percentile_from_raw(spark: SparkSession, base_dir: str, store_roo
     """First load from the raw exports, then each salary's percentile in its country."""
     from pollstar.plans.analyses import salary_percentile
     store = SnapshotStore(spark, store_root or new_work_dir(spark, "star"))
-    star = first_load(spark, *read_exports(spark, base_dir), store)
+    star = first_load(spark, *read_exports(spark, base_dir), store, keep_versions=False)
     return salary_percentile(star["response_facts"], star["country_dim"])
 
 
@@ -526,6 +530,32 @@ def survey_etl(spark: SparkSession, store: SnapshotStore, current_csv: str | Non
     return load_batch(spark, rows, store, bid)
 
 
+def load_single_file(spark: SparkSession, store: SnapshotStore, path: str, batch_id: str = "first-load") -> dict[str, DataFrame]:
+    """Build a new star from one CSV export that holds a whole survey.
+
+    The last record in the file wins, whatever dates or numbers it carries.
+    The reading is shared among all workers.  ``store.facts`` then gives each fact's place in the file as ``line_no``.
+    """
+    return load_batch(spark, read_survey_files(spark, path, own_positions=False), store, batch_id, anew=True)
+
+
+def run_withdraw_export_file(spark: SparkSession, base_dir: str, file: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Load both exports into a new star, take one file back (default: the current export's first) and give the facts with labels."""
+    store = SnapshotStore(spark, store_root or new_work_dir(spark, "star"))
+    current, legacy = read_exports(spark, base_dir)
+    first_load(spark, current, legacy, store)
+    file = file or current.agg(F.min(F.struct("exported_at", "source_file"))["source_file"]).first()[0]
+    return labelled_facts(withdraw_file(spark, store, file))
+
+
+def run_dimension_label_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every export file on its own, in file order, and name the file that first brought each label."""
+    store = _seeded_store(spark, base_dir, store_root)
+    sequential_loads(spark, *read_exports(spark, base_dir), store)
+    prefix = r"^file:[a-z]+:"  # of the batch ids that these loads have
+    return label_history(spark, store).withColumn("first_batch", F.regexp_replace("first_batch", prefix, ""))
+
+
 def load_history(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """One row per committed snapshot: version, batch id, commit time, folders and audit counts.
 

@@ -64,37 +64,44 @@ SALARY_TYPE = T.DecimalType(15, 2)
 YEARS_TYPE = T.DecimalType(10, 2)
 
 
-def _f(name: str, dtype: T.DataType, nullable: bool, comment: str) -> T.StructField:
-    return T.StructField(name, dtype, nullable, metadata={"comment": comment})
+def _f(name: str, dtype: T.DataType, nullable: bool = True, comment: str | None = None) -> T.StructField:
+    return T.StructField(name, dtype, nullable, metadata={"comment": comment} if comment else None)
 
 
 COUNTRY_DIM = T.StructType([
-    _f("country_id", T.IntegerType(), False, "surrogate key"),
-    _f("country", T.StringType(), False, "country name as answered, cleaned"),
+    _f("country_id", T.IntegerType(), False),
+    _f("country", T.StringType(), False),
 ])
 EMPLOYMENT_DIM = T.StructType([
-    _f("employment_id", T.IntegerType(), False, "surrogate key"),
-    _f("employment_type", T.StringType(), False, "employment answer, not split on ';'"),
+    _f("employment_id", T.IntegerType(), False),
+    _f("employment_type", T.StringType(), False),
 ])
 DEV_TYPE_DIM = T.StructType([
-    _f("dev_type_id", T.IntegerType(), False, "surrogate key"),
-    _f("developer_type", T.StringType(), False, "developer type answer, not split on ';'"),
+    _f("dev_type_id", T.IntegerType(), False),
+    _f("developer_type", T.StringType(), False),
 ])
 RESPONSE_FACTS = T.StructType([
-    _f("response_id", T.LongType(), False, "respondent id; one row per respondent after a load"),
-    _f("country_id", T.IntegerType(), False, "refers to country_dim"),
-    _f("employment_id", T.IntegerType(), True, "refers to employment_dim"),
-    _f("dev_type_id", T.IntegerType(), True, "refers to dev_type_dim"),
-    _f("converted_comp_yearly", SALARY_TYPE, True, "yearly pay in one currency"),
-    _f("years_of_experience", YEARS_TYPE, True, "years of coding; 0.50 means less than one"),
-    _f("language_worked_with", T.StringType(), True, "';'-separated languages used"),
-    _f("language_want_to_work_with", T.StringType(), True, "';'-separated languages wanted"),
-    _f("age", T.StringType(), True, "age band"),
-    _f("remote_work", T.StringType(), True, "remote-work answer"),
-    _f("ed_level", T.StringType(), True, "education level"),
-    _f("main_branch", T.StringType(), True, "main branch answer"),
+    _f("response_id", T.LongType(), False),
+    _f("country_id", T.IntegerType(), False),
+    _f("employment_id", T.IntegerType()),
+    _f("dev_type_id", T.IntegerType()),
+    _f("converted_comp_yearly", SALARY_TYPE, comment="Yearly compensation converted to a common currency"),
+    _f("years_of_experience", YEARS_TYPE, comment="Professional coding experience in years"),
+    _f("language_worked_with", T.StringType(), comment="Semicolon-delimited technologies/languages worked with"),
+    _f("language_want_to_work_with", T.StringType(), comment="Semicolon-delimited technologies/languages desired"),
+    _f("age", T.StringType()),
+    _f("remote_work", T.StringType()),
+    _f("ed_level", T.StringType()),
+    _f("main_branch", T.StringType()),
 ])
 
+TABLE_COMMENTS: dict[str, str] = {
+    "country_dim": "Countries that respondents named, each with its key",
+    "employment_dim": "Employment answers, not split at ';', each with its key",
+    "dev_type_dim": "Developer type answers, not split at ';', each with its key",
+    "response_facts": "One row per respondent: the last accepted answers, with the keys of the three dimensions",
+}
+
 STAR_SCHEMAS: dict[str, T.StructType] = {
     "country_dim": COUNTRY_DIM,
     "employment_dim": EMPLOYMENT_DIM,
@@ -103,3 +110,7 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
 }
 STAR_TABLES: tuple[str, ...] = tuple(STAR_SCHEMAS)
 FACT_COLUMNS: tuple[str, ...] = tuple(RESPONSE_FACTS.fieldNames())
+
+#: The most characters that a text column may hold, where there is a limit.
+MAX_CHARS: dict[str, int] = {**{spec[3]: LABEL_MAX_CHARS for spec in DIMENSIONS.values()}, "age": AGE_MAX_CHARS,
+                             **dict.fromkeys(LONG_TEXT_COLUMNS, TEXT_MAX_CHARS)}

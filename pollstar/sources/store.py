@@ -97,6 +97,12 @@ class SnapshotStore:
         except AnalysisException:
             return []
 
+    def loads(self) -> list:
+        """Commits since the star was last started anew or taken over from elsewhere, that one included."""
+        commits = self.commits()
+        start = max((i for i, c in enumerate(commits) if not any((c["ids_before"] or {}).values())), default=0)
+        return commits[start:]
+
     def latest(self):
         c = self.commits()
         return c[-1] if c else None
@@ -189,12 +195,13 @@ class SnapshotStore:
     # -- files loaded so far ----------------------------------------------------------------
 
     def loaded_files(self) -> DataFrame:
-        """Files of all committed loads: a load that never committed has loaded nothing."""
+        """Files in the present star: those of loads that committed, since the star was last started anew."""
         try:
             noted = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/_files")
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return noted.join(self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).select("batch_id"), "batch_id", "left_semi")
+        committed = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).where(F.col("version") >= self.loads()[0]["version"])
+        return noted.join(committed.select("batch_id"), "batch_id", "left_semi")
 
     def note_files(self, files: DataFrame, batch_id: str) -> None:
         """Note the files (file, length, modified, digest) that a load is about to commit."""
@@ -227,11 +234,18 @@ def create_star_schema(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return read_star(spark, path)
 
 
+def start_anew(store: SnapshotStore) -> str:
+    """Commit an empty star, whatever the store held, and return its folder.  Older snapshots can still be read."""
+    version = store.next_version()
+    path = store.snapshot_path(version)
+    create_star_schema(store.spark, path)
+    store.commit(version, "empty" if version == 0 else f"empty:{version}", path)
+    return path
+
+
 def empty_store(spark: SparkSession, root: str) -> SnapshotStore:
-    """A store whose version 0 is an empty star, ready for incremental loads."""
+    """A store for incremental loads; if it is new, its version 0 is an empty star."""
     store = SnapshotStore(spark, root)
     if not store.commits():
-        path = store.snapshot_path(0)
-        create_star_schema(spark, path)
-        store.commit(0, "empty", path)
+        start_anew(store)
     return store

@@ -15,7 +15,6 @@ from pollstar.operators.multivalue import mentions
 from pollstar.operators.ranking import top_k_per_group
 from pollstar.operators.records import classify, resolve_headers
 from pollstar.plans.loads import load_batch
-from pollstar.plans.reports import profile_view
 from pollstar.sources.store import SnapshotStore
 from pollstar.sources.tables import read_table
 
@@ -266,10 +265,6 @@ def streaming_ingest(spark: SparkSession, records: DataFrame, store: SnapshotSto
     return store
 
 
-def facts_with_labels(tables: dict[str, DataFrame]) -> DataFrame:
-    return profile_view(tables).drop("has_dangling_key")
-
-
 TOP_SCHEMA = T.StructType([T.StructField("country", _S), T.StructField("technology", _S),
                            T.StructField("usage_count", T.LongType()), T.StructField("technology_rank", T.LongType())])
 

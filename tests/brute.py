@@ -42,7 +42,7 @@ def parse_number(t, precision, scale):
 
 def money(raw):
     c = clean(raw)
-    return parse_number(None if c is None else c.replace(",", "").replace("$", ""), 15, 2)
+    return parse_number(None if c is None else c.replace(",", "").replace("$", "").strip().replace("_", ""), 15, 2)
 
 
 def years(raw):

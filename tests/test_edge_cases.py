@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollstar.functions import clean_items, clean_text
-from pollstar.functions.numbers import with_id, with_money, with_years
+from pollstar.functions.numbers import parse_money, with_id, with_money, with_years
 from pollstar.operators.ranking import top_k_per_group
 from pollstar.plans import analyses as A
 from pollstar.plans.reports import load_verification
@@ -26,10 +26,13 @@ def test_clean_text(spark):
 def test_money(spark):
     cases = {"$1,200.505": Decimal("1200.51"), "-1.005": Decimal("-1.01"), "1e3": Decimal("1000.00"),
              "1_000": Decimal("1000.00"), "1.234,56": Decimal("1.23"), "NA": None, "$": None, "€5": None,
-             "NaN": None, "Infinity": None, "85k": None, "1__0": None, "9999999999999.99": Decimal("9999999999999.99"),
+             "NaN": None, "Infinity": None, "85k": None, "1__000": Decimal("1000.00"), "_1000": Decimal("1000.00"), "$ 1000_": Decimal("1000.00"),
+             "$ 1,200": Decimal("1200.00"), "_": None, "_ 5": None, "€ 5": None, "9999999999999.99": Decimal("9999999999999.99"),
              "٣٤": Decimal("34.00")}
     rows = _one(spark, list(cases), lambda d: with_money(d, "v").select("v", "salary", "comp_overflow"))
     assert {r.v: r.salary for r in rows} == cases
+    rows = _one(spark, list(cases), lambda d: d.select("v", parse_money("v")[0].alias("salary")))
+    assert {r.v: r.salary for r in rows} == cases
     over = _one(spark, ["9999999999999.995", "1e400"], lambda d: with_money(d, "v"))
     assert all(r.salary is None and r.comp_overflow for r in over)
 
