@@ -4,9 +4,9 @@ Signatures come from a partition of the hash universe.  Two sets of a size band
 that are similar enough differ in at most h elements, so if the universe is cut
 into h + 1 segments, the two sets agree on at least one (pigeonhole).  Each
 segment subset of a document is hashed into one signature.  Empty subsets would
-match everywhere and are left out; a small set that has some gets the
-one-deletion neighbourhood of its other subsets instead, which costs a few more
-signatures only where they are needed.
+match everywhere and are left out.  A set with such a gap also gets the
+one-deletion neighbourhoods of a few segments, as many as its gaps call for, so
+signatures are spent only where a match could otherwise be missed.
 
 Documents that share a signature form candidate families.  A family is compared
 exactly, in blocks of bounded size, with each task reporting only the links
@@ -29,9 +29,6 @@ from pollstar.llm.textops import SPACED, mix, shingle_hashes, word_hashes
 
 #: Shingles of one side of a block comparison, on average, at most.
 BLOCK_SHINGLES = 150_000
-#: With fewer segments than this, a set with an empty segment gets deletion signatures.
-#: With more, it would take that many single differences, each in a segment of its own.
-FEW_SEGMENTS = 24
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -50,7 +47,17 @@ def _band_tops(percent: int) -> list[int]:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of which two sets with ``percent`` similarity or more share one."""
+    """Signatures of which two sets with ``percent`` similarity or more share one.
+
+    Say the sets agree only on a segments that are empty in both, and c others
+    are empty in one set and hold one element in the other.  They differ in fewer
+    elements than there are segments, so at most a - 1 segments hold two
+    differences or more.  Hence one of the first 2a + c segments, if there are so many, holds exactly one
+    difference and is empty in neither: there the larger subset less one element is
+    the smaller.  Each set has at least a + c segments with one element or none, so it covers
+    twice that number.  Where there are not so many segments, both sets give
+    their elements one by one, of which they have some in common.
+    """
     if len(shingles) == 0:
         return shingles
     tops = _band_tops(percent)
@@ -65,9 +72,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         sizes, subsets = np.diff(edges), sums[edges[1:]] - sums[edges[:-1]]
         salts = mix(np.arange(n, dtype=np.uint64) + np.uint64(group << 40))
         out.append(mix(subsets ^ salts)[sizes > 0])
-        if n < FEW_SEGMENTS and (sizes == 0).any():
+        if (sizes == 0).any():
+            covered = 2 * int((sizes < 2).sum())
             at = np.repeat(np.arange(n), sizes)
-            out.append(mix((subsets[at] - values) ^ salts[at])[sizes[at] > 1])
+            out.append(mix((subsets[at] - values) ^ salts[at])[(sizes[at] > 1) & (at < covered)])
+            if covered > n:
+                out.append(mix(values ^ mix(np.array([group << 40 | 1 << 39], dtype=np.uint64))))
     return np.concatenate(out)
 
 
@@ -138,7 +148,8 @@ def _families(signed: DataFrame) -> DataFrame:
     def meet(signed: DataFrame) -> DataFrame:
         shared = (signed.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
                   .select("signature", "a"))
-        return signed.join(stored(shared, "signatures"), "signature").select("a", F.col("set").alias("b")).where("a <> b").distinct()
+        # Both sides grow with the corpus, so neither is ever broadcast.
+        return signed.join(stored(shared, "signatures").hint("merge"), "signature").select("a", F.col("set").alias("b")).where("a <> b").distinct()
 
     return components(in_parts(signed, "signature", meet, "families")).select(F.col("node").alias("set"), F.col("component").alias("family"))
 

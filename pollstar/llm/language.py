@@ -115,7 +115,10 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: s
     known = docs.where(F.col(language).isNotNull() & has_letter(text))
     ids = known.select(F.col(doc_id).alias("doc_id"), F.col(language).alias("language"))
     drawn = F.xxhash64("doc_id")
-    turns = (ids.withColumn("turn", F.row_number().over(Window.partitionBy("language").orderBy(drawn, "doc_id")))
+    # About four samples of each language are enough to take turns, so none is ordered as a whole.
+    sizes = docs.where(F.col(language).isNotNull()).groupBy(F.col(language).alias("language")).agg(F.count("*").alias("texts"))
+    few = ids.join(sizes, "language").where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("texts")) < 4 * sample)
+    turns = (few.withColumn("turn", F.row_number().over(Window.partitionBy("language").orderBy(drawn, "doc_id")))
              .where(F.col("turn") <= sample).orderBy("turn", "language").limit(sample))
     # At most ``sample`` rows, so the broadcast is small whatever the corpus.
     texts = known.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

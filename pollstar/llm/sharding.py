@@ -37,7 +37,8 @@ class Cut:
 
 
 def text_key(text: str) -> Column:
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    """A 53-bit hash: quantiles are computed as floating-point numbers, which hold no more bits."""
+    return F.shiftright(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), 11)
 
 
 def id_key(doc_id: str) -> Column:

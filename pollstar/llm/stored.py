@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from pollstar.session import new_work_dir
 
-#: Settings while a table is written: batches for Python stay small however long the texts are.
-WRITING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)}
+#: Settings while a table is written: batches for Python stay small however long the texts are,
+#: and the write's shuffle files are deleted as soon as it is done.
+WRITING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+           "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 #: Parts in which tables of one row per hash are brought together, one after the other.

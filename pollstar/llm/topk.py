@@ -39,10 +39,17 @@ class BitSlicedBlock:
         for digit in range(self.digits):
             bits[:, digit, :len(ids)] = ((above >> digit) & 1).T
         slices = np.packbits(bits, axis=2, bitorder="little").view(np.uint64)
-        self.valid = np.packbits(np.arange(rows) < len(ids), bitorder="little").view(np.uint64)
+        self.valid = self._packed(np.ones(len(ids), dtype=bool))
         #: For a negative factor the slices are inverted: -q * v is q * (top - v) but for a constant.
         self.slices = np.stack([slices, ~slices])
 
+    def _packed(self, flags: np.ndarray) -> np.ndarray:
+        """A bitmap of some rows."""
+        out = np.zeros(-(-len(flags) // 64) * 8, dtype=np.uint8)
+        bits = np.packbits(flags, bitorder="little")
+        out[:len(bits)] = bits
+        return out.view(np.uint64)
+
     def _sum(self, query: np.ndarray) -> list[np.ndarray]:
         """Slices of the score of every row, lowest first, but for a constant and the digits left out."""
         columns: list[list[np.ndarray]] = [[] for _ in range(self.digits + 1)]
@@ -50,6 +57,8 @@ class BitSlicedBlock:
         inverted = (query < 0).astype(np.intp)
         for shift in range(int(size.max(initial=0)).bit_length()):
             parts = np.flatnonzero((size >> shift) & 1)
+            if not len(parts):
+                continue
             while len(columns) < self.digits + shift + 1:
                 columns.append([])
             for digit in range(LEFT_OUT, self.digits):
@@ -75,10 +84,11 @@ class BitSlicedBlock:
 
     def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the ``k`` best rows other than ``own``, ties to smaller ids."""
-        rows = np.arange(len(self.ids))
-        if len(rows) > k + 1:
+        rows = np.flatnonzero(self.ids != own)
+        if len(rows) > k:
             sums = self._sum(query)
-            among, wanted, least = self.valid, k + 1, 0
+            others = self.valid & ~self._packed(self.ids == own)
+            among, wanted, least = others, k, 0
             for at in range(len(sums) - 1, -1, -1):
                 high = among & sums[at]
                 n = int(np.bitwise_count(high).sum())
@@ -87,14 +97,13 @@ class BitSlicedBlock:
                 else:
                     among, wanted = among & ~sums[at], wanted - n
             least = max(least - (2**LEFT_OUT - 1) * int(np.abs(query).sum()), 0)
-            above, level = np.zeros_like(self.valid), self.valid
+            above, level = np.zeros_like(others), others
             for at in range(len(sums) - 1, -1, -1):
                 if least >> at & 1:
                     level = level & sums[at]
                 else:
                     above, level = above | (level & sums[at]), level & ~sums[at]
             rows = np.flatnonzero(np.unpackbits((above | level).view(np.uint8), bitorder="little"))
-        rows = rows[self.ids[rows] != own]
         scores = self.vectors[rows] @ query
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows][best], scores[best]
@@ -123,8 +132,8 @@ def scaled_vectors(table: DataFrame, scale: float = 256.0, vec_id: str = "vec_id
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` rows of ``vectors`` with the highest inner product.
 
-    Both tables have vec_id and vector (integers).  A row with the query's own
-    id is no candidate; ties go to the smaller id.  Vectors of other lengths
+    Both tables have vec_id and vector (integers).  Rows with the query's own
+    id are no candidates, however many there are; ties go to the smaller id.  Vectors of other lengths
     count as ending in zeros.  Either table may be empty.
     """
     rows, n_queries = stored(vectors.select("vec_id", "vector"), "vectors"), queries.count()

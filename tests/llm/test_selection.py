@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pollstar.llm import mixing, quality, sharding, topk
 from tests.llm.corpora import COLUMNS, frame, odd_rows, sentence
@@ -47,6 +48,13 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert topk.top_inner_products(vectors.limit(0), vectors.where("vec_id = 50")).count() == 0
 
 
+def test_top_products_of_one_hot_and_repeated_vectors(spark):
+    rows = [(i, [int(i % 12 == j) * 256 for j in range(12)]) for i in range(1, 200)] + [(0, [256] + [0] * 11)] * 8
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = [tuple(r) for r in topk.top_inner_products(vectors, vectors.where("vec_id = 0").limit(1)).collect()]
+    assert sorted(found) == [(0, n, 12 * n, 65536) for n in range(1, 6)]
+
+
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RANGE_DOCS", 40)  # several rank ranges in a source
     rng = random.Random(2)
@@ -69,6 +77,14 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mixing.mix(spark.createDataFrame([], COLUMNS)).count() == 0
 
 
+def test_a_text_with_many_copies_is_divided_among_ranges(spark):
+    rng = random.Random(7)
+    docs = frame(spark, [(i, "copied text" if i % 5 == 0 else sentence(rng, 3), "") for i in range(20_000)])
+    keyed = docs.select("doc_id", sharding.text_key("text").alias("key"), sharding.id_key("doc_id").alias("tie"), F.lit(12).alias("size"))
+    sizes = [r["count"] for r in sharding._ranges(keyed, 64, 20_000, 240_000).groupBy("range").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 3 * np.median(sizes)
+
+
 def test_shards_are_equal_and_gapless(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.randint(1, 40)), "") for i in range(2000)]
