@@ -4,9 +4,10 @@ Signatures come from a partition of the hash universe.  Two sets of a size band
 that are similar enough differ in at most h elements, so if the universe is cut
 into h + 1 segments, the two sets agree on at least one (pigeonhole).  Each
 segment subset of a document is hashed into one signature.  Empty subsets would
-match everywhere and are left out.  A set with such a gap also gets the
-one-deletion neighbourhoods of a few segments, as many as its gaps call for, so
-signatures are spent only where a match could otherwise be missed.
+match everywhere and are left out; a few spare segments make up for them.  A
+set with more gaps than spare segments also gets the one-deletion
+neighbourhoods of as many segments as its gaps call for, so signatures are
+spent only where a match could otherwise be missed.
 
 Documents that share a signature form candidate families.  A family is compared
 exactly, in blocks of bounded size, with each task reporting only the links
@@ -28,7 +29,9 @@ from pollstar.llm.stored import in_parts, stored, temporary
 from pollstar.llm.textops import SPACED, mix, shingle_hashes, word_hashes
 
 #: Shingles of one side of a block comparison, on average, at most.
-BLOCK_SHINGLES = 150_000
+BLOCK_SHINGLES = 1_000_000
+#: Segments for each spare one, about what large sets need.
+SEGMENTS_PER_SPARE = 10
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -49,9 +52,10 @@ def _band_tops(percent: int) -> list[int]:
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of which two sets with ``percent`` similarity or more share one.
 
-    Say the sets agree only on a segments that are empty in both, and c others
-    are empty in one set and hold one element in the other.  They differ in fewer
-    elements than there are segments, so at most a - 1 segments hold two
+    There are e more segments than two such sets can differ in elements, plus
+    one, so they agree on more than e segments, and share a signature unless all these are empty in
+    both.  Say that is so: they agree on a segments, and c others are empty
+    in one set and hold one element in the other.  Then fewer than a segments hold two
     differences or more.  Hence one of the first 2a + c segments, if there are so many, holds exactly one
     difference and is empty in neither: there the larger subset less one element is
     the smaller.  Each set has at least a + c segments with one element or none, so it covers
@@ -67,12 +71,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for group in (band, band + 1):
         n = 2 * tops[group] * (100 - percent) // (100 + percent) + 1
+        spare = n // SEGMENTS_PER_SPARE
+        n += spare
         inner = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
         edges = np.concatenate([[0], np.searchsorted(shingles, inner), [len(shingles)]])
         sizes, subsets = np.diff(edges), sums[edges[1:]] - sums[edges[:-1]]
         salts = mix(np.arange(n, dtype=np.uint64) + np.uint64(group << 40))
         out.append(mix(subsets ^ salts)[sizes > 0])
-        if (sizes == 0).any():
+        if (sizes == 0).sum() > spare:
             covered = 2 * int((sizes < 2).sum())
             at = np.repeat(np.arange(n), sizes)
             out.append(mix((subsets[at] - values) ^ salts[at])[(sizes[at] > 1) & (at < covered)])
