@@ -31,6 +31,8 @@ LONGEST = 4
 #: Numbers that n-grams are hashed to (a power of two).
 WIDTH = 1 << 16
 ROWS_AT_ONCE = 64
+#: Parts of a language that the sample is drawn from.
+PARTS = 256
 RIDGE = 1e-3
 UNKNOWN = "und"
 
@@ -115,9 +117,11 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: s
     known = docs.where(F.col(language).isNotNull() & has_letter(text))
     ids = known.select(F.col(doc_id).alias("doc_id"), F.col(language).alias("language"))
     drawn = F.xxhash64("doc_id")
-    # About four samples of each language are enough to take turns, so none is ordered as a whole.
-    sizes = docs.where(F.col(language).isNotNull()).groupBy(F.col(language).alias("language")).agg(F.count("*").alias("texts"))
-    few = ids.join(sizes, "language").where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("texts")) < 4 * sample)
+    # Each language is thinned in many parts first, so no task orders all its texts.
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part")
+    within = Window.partitionBy("language", "part").orderBy(drawn, "doc_id")
+    few = (ids.select("*", part).withColumn("nth", F.row_number().over(within))
+           .where(F.col("nth") <= max(4 * sample // PARTS, 1)).drop("part", "nth"))
     turns = (few.withColumn("turn", F.row_number().over(Window.partitionBy("language").orderBy(drawn, "doc_id")))
              .where(F.col("turn") <= sample).orderBy("turn", "language").limit(sample))
     # At most ``sample`` rows, so the broadcast is small whatever the corpus.
