@@ -3,11 +3,12 @@
 Signatures come from a partition of the hash universe.  Two sets of a size band
 that are similar enough differ in at most h elements, so if the universe is cut
 into h + 1 segments, the two sets agree on at least one (pigeonhole).  Each
-segment subset of a document is hashed into one signature.  Empty subsets would
-match everywhere and are left out; a few spare segments make up for them.  A
-set with more gaps than spare segments also gets the one-deletion
-neighbourhoods of as many segments as its gaps call for, so signatures are
-spent only where a match could otherwise be missed.
+segment subset of a document is hashed into one signature.  Small subsets cost
+most, as unrelated sets share them by chance, and empty ones match everywhere.
+So there are spare segments, and every set leaves out as many of its smallest
+subsets.  A set with more empty segments than spare ones also gets the
+one-deletion neighbourhoods of as many segments as its gaps call for, so
+signatures are spent only where a match could otherwise be missed.
 
 Documents that share a signature form candidate families.  A family is compared
 exactly, in blocks of bounded size, with each task reporting only the links
@@ -30,8 +31,8 @@ from pollstar.llm.textops import SPACED, mix, shingle_hashes, word_hashes
 
 #: Shingles of one side of a block comparison, on average, at most.
 BLOCK_SHINGLES = 1_000_000
-#: Segments for each spare one, about what large sets need.
-SEGMENTS_PER_SPARE = 10
+#: Segments for each spare one.
+SEGMENTS_PER_SPARE = 4
 
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
@@ -53,8 +54,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of which two sets with ``percent`` similarity or more share one.
 
     There are e more segments than two such sets can differ in elements, plus
-    one, so they agree on more than e segments, and share a signature unless all these are empty in
-    both.  Say that is so: they agree on a segments, and c others are empty
+    one, so they agree on more than e segments.  Both order their segments by the number of elements, then by position,
+    and leave out the first e: the last one that they agree on is never among them.  So they
+    share a signature unless all that they agree on are empty.  Say that is so: they agree on a segments, and c others are empty
     in one set and hold one element in the other.  Then fewer than a segments hold two
     differences or more.  Hence one of the first 2a + c segments, if there are so many, holds exactly one
     difference and is empty in neither: there the larger subset less one element is
@@ -77,8 +79,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         edges = np.concatenate([[0], np.searchsorted(shingles, inner), [len(shingles)]])
         sizes, subsets = np.diff(edges), sums[edges[1:]] - sums[edges[:-1]]
         salts = mix(np.arange(n, dtype=np.uint64) + np.uint64(group << 40))
-        out.append(mix(subsets ^ salts)[sizes > 0])
-        if (sizes == 0).sum() > spare:
+        gaps = int((sizes == 0).sum())
+        out.append(mix(subsets ^ salts)[np.argsort(sizes, kind="stable")[max(gaps, spare):]])
+        if gaps > spare:
             covered = 2 * int((sizes < 2).sum())
             at = np.repeat(np.arange(n), sizes)
             out.append(mix((subsets[at] - values) ^ salts[at])[(sizes[at] > 1) & (at < covered)])
