@@ -27,6 +27,20 @@ SENTENCES = [
     ("SpdxGPL", "spdx license identifier gpl"),
     ("SpdxBSD", "spdx license identifier bsd"),
     ("SpdxMPL", "spdx license identifier mpl"),
+    ("SpdxEPL", "spdx license identifier epl"),
+    ("SpdxISC", "spdx license identifier isc"),
+    ("SpdxZlib", "spdx license identifier zlib"),
+    ("SpdxBoost", "spdx license identifier bsl"),
+    ("SpdxCDDL", "spdx license identifier cddl"),
+    ("SpdxArtistic", "spdx license identifier artistic"),
+    ("Unlicense", "spdx license identifier unlicense"),
+    ("CCzero", "spdx license identifier cc#"),
+    ("CCbyncnd", "spdx license identifier cc by nc nd"),
+    ("CCbyncsa", "spdx license identifier cc by nc sa"),
+    ("CCbync", "spdx license identifier cc by nc"),
+    ("CCbynd", "spdx license identifier cc by nd"),
+    ("CCbysa", "spdx license identifier cc by sa"),
+    ("CCby", "spdx license identifier cc by"),
     ("CCbyncnd", "licensed under cc by nc nd"),
     ("CCbyncsa", "licensed under cc by nc sa"),
     ("CCbync", "licensed under cc by nc"),
@@ -49,6 +63,11 @@ SENTENCES = [
     ("ApacheUse", "you may not use this file except in compliance with the license"),
     ("ApacheCopy", "you may obtain a copy of the license at"),
     ("ApacheAsIs", "distributed under the license is distributed on an as is basis"),
+    ("FullTextStart", "everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("FullTextEnd", "use the gnu lesser general public license instead of this license"),
+    ("FullTextEnd", "use the gnu library general public license instead of this license"),
+    ("FullTextEnd", "how to apply and follow the gnu agpl"),
+    ("FullTextEnd", "acceptance of any version is permanent authorization for you to choose that version for the library"),
     ("LGPLref", "gnu lesser general public license"),
     ("LGPLref", "gnu library general public license"),
     ("AGPLref", "gnu affero general public license"),
@@ -62,18 +81,37 @@ SENTENCES = [
     ("MPLref", "subject to the terms of the mozilla public license"),
     ("MPLref", "under the mozilla public license"),
     ("EPLref", "under the terms of the eclipse public license"),
+    ("BoostPerm", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("BoostRef", "under the boost software license"),
+    ("ZlibPerm", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("ArtisticRef", "artistic license"),
+    ("CDDLref", "common development and distribution license"),
     ("Unlicense", "this is free and unencumbered software released into the public domain"),
     ("PublicDomain", "released into the public domain"),
     ("Reserved", "all rights reserved"),
     ("Copyright", "copyright"),
 ]
 
+#: The full text of a GNU licence after its title.  It names the other licences without stating them.
+_FULL_TEXT = r"(?: (?:Copyright|Unknown)\S*)*+ FullTextStart\S*(?: (?!FullTextEnd)\w\S*)*+ FullTextEnd\S*"
+
+
+def _later(wanted: str) -> str:
+    """A sentence further on in the same BSD text.  What lies between is never gone through twice, however long it is."""
+    return rf"(?: (?!{wanted}|BSDperm)\w\S*)*+ {wanted}\S*"
+
+
 #: Ordered rules: licence name and a pattern over " Id Id-version ... ".  Group 1, if any, is the version.
 RULES = [
-    ("BSD-3-Clause", r" BSDperm\S*( \w\S*)*? BSDsource\S*( \w\S*)*? BSDbinary\S*( \w\S*)*? BSDendorse\S*( BSDasIs\S*)?"),
-    ("BSD-2-Clause", r" BSDperm\S*( \w\S*)*? BSDsource\S*( \w\S*)*? BSDbinary\S*( BSDasIs\S*)?"),
+    ("AGPL", r" AGPLref(-\S+)?" + _FULL_TEXT),
+    ("LGPL", r" LGPLref(-\S+)?" + _FULL_TEXT),
+    ("GPL", r" GPLref(-\S+)?" + _FULL_TEXT),
+    ("BSD-3-Clause", r" BSDperm\S*" + _later("BSDsource") + _later("BSDbinary") + _later("BSDendorse") + r"( BSDasIs\S*)?"),
+    ("BSD-2-Clause", r" BSDperm\S*" + _later("BSDsource") + _later("BSDbinary") + r"( BSDasIs\S*)?"),
+    ("BSD-3-Clause", r" SpdxBSD-3\S*"),
+    ("BSD-2-Clause", r" SpdxBSD-2\S*"),
     ("MIT", r" MITperm\S*( MITnotice\S*)?( AsIs\S*)?( NoLiability\S*)?"),
-    ("ISC", r" ISCperm\S*( AsIs\S*)?"),
+    ("ISC", r" (?:ISCperm|SpdxISC)\S*( AsIs\S*)?"),
     ("Apache", r" (?:ApacheRef|SpdxApache)(-\S+)?( ApacheUse\S*)?( ApacheCopy\S*)?( ApacheAsIs\S*)?"),
     ("MIT", r" (?:MITref|SpdxMIT)\S*"),
     ("BSD", r" (?:BSDref|SpdxBSD)\S*"),
@@ -81,7 +119,11 @@ RULES = [
     ("LGPL", r" (?:LGPLref|SpdxLGPL)(-\S+)?"),
     ("GPL", r" (?:GPLref|SpdxGPL)(-\S+)?"),
     ("MPL", r" (?:MPLref|SpdxMPL)(-\S+)?"),
-    ("EPL", r" EPLref(-\S+)?"),
+    ("EPL", r" (?:EPLref|SpdxEPL)(-\S+)?"),
+    ("Boost", r" (?:BoostPerm|BoostRef|SpdxBoost)\S*"),
+    ("Zlib", r" (?:ZlibPerm|SpdxZlib)\S*"),
+    ("Artistic", r" (?:ArtisticRef|SpdxArtistic)(-\S+)?"),
+    ("CDDL", r" (?:CDDLref|SpdxCDDL)(-\S+)?"),
     ("CC-BY-NC-ND", r" CCbyncnd(-\S+)?"),
     ("CC-BY-NC-SA", r" CCbyncsa(-\S+)?"),
     ("CC-BY-NC", r" CCbync(-\S+)?"),
@@ -93,16 +135,18 @@ RULES = [
     ("Public-Domain", r" PublicDomain\S*"),
 ]
 #: Rules whose group 1 is a version; the others have groups that only repeat.
-VERSIONED = {"Apache", "AGPL", "LGPL", "GPL", "MPL", "EPL",
+VERSIONED = {"Apache", "AGPL", "LGPL", "GPL", "MPL", "EPL", "Artistic", "CDDL",
              "CC-BY-NC-ND", "CC-BY-NC-SA", "CC-BY-NC", "CC-BY-ND", "CC-BY-SA", "CC-BY"}
 
-#: Sentences end at punctuation and at lines without a word, also within comments, but
-#: not before the version of a licence ("v. 2.0", "; either version 2").
-_SENTENCE_END = r"(?<=[.;:!?])(?<!\b[vV]\.)\s+(?![\s*#/;%-]*either\s)|\n[\s*#/;%-]*\n"
+#: Sentences end at punctuation, at lines without a word, also within comments, and before a
+#: line such as "Copyright 2020", but not before the version of a licence ("v. 2.0", "; either
+#: version 2") or the name after an SPDX tag.
+_SENTENCE_END = (r"(?<=[.;:!?])(?<!\b[vV]\.)(?<!-Identifier:)\s+(?![\s*#/;%-]*either\s)|\n[\s*#/;%-]*\n"
+                 r"|\n(?=[ \t*#/;%-]*(?i:copyright[ \t]+(?:\(c\)|©|[0-9])))")
 #: Words and characters of the longest known sentence: it reaches over as many lines at most.
 _MOST_WORDS = max(len(words.split()) for _, words in SENTENCES)
 _MOST_CHARS = max(len(words) for _, words in SENTENCES)
-_VERSION = r"(?i)(?:version|licen[sc]e,?|\bv\.?|by[-a-z ]*|gpl-|apache-|mpl-)\s*([0-9]+(?:\.[0-9]+)*)"
+_VERSION = r"(?i)(?:version|licen[sc]e,?|\bv\.?|by[-a-z ]*|gpl-|apache-|mpl-|epl-|bsd-|cddl-|artistic-)\s*([0-9]+(?:\.[0-9]+)*)"
 
 
 def _constant(rows: list[tuple[str, ...]], *names: str) -> Column:
