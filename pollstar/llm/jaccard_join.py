@@ -91,31 +91,51 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links (positions) that join the sets' groups; between two sides, or within the only one."""
+    """Links (positions) that join the sets' groups; between two sides, or within the only one.
+
+    A set that a link has reached is never looked for again, only its own
+    links to sets not reached yet are.  So a group of many copies costs about
+    as much as its size, not its square.
+    """
     sizes = np.array([len(s) for s in sets])
+    firsts = np.concatenate([[0], np.cumsum(sizes)])
     owner = np.repeat(np.arange(len(sets)), sizes)
     terms, term_of = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(term_of, kind="stable")
-    holders, starts = owner[order], np.concatenate([[0], np.cumsum(np.bincount(term_of, minlength=len(terms)))])
-    firsts = np.concatenate([[0], np.cumsum(sizes)])
+    by_term = np.argsort(term_of, kind="stable")
     crossing = side.min() != side.max()
-    group, out = np.arange(len(sets)), []
-    for x in np.flatnonzero(side == side.min()) if crossing else range(len(sets)):
-        mine = term_of[firsts[x]:firsts[x + 1]]
-        lengths = starts[mine + 1] - starts[mine]
-        total = int(lengths.sum())
-        at = np.arange(total) + np.repeat(starts[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
-        common = np.bincount(holders[at], minlength=len(sets))
-        similar = 100 * common >= percent * (sizes[x] + sizes - common)
-        if crossing:
-            similar &= side != side[x]
-        others = np.flatnonzero(similar & (group != group[x]))
-        for g in np.unique(group[others]):
-            out.append((int(x), int(others[group[others] == g][0])))
-            group[group == g] = group[x]
+    left, indexed = np.ones(len(sets), dtype=bool), 0
+    out = []
+    for seed in range(len(sets)):
+        reached = [seed] if left[seed] else []
+        left[seed] = False
+        while reached:
+            x = reached.pop()
+            if not indexed or 2 * left.sum() < indexed:  # list the holders of every shingle anew, without reached sets
+                indexed = max(1, int(left.sum()))
+                by_term = by_term[left[owner[by_term]]]
+                holders, counts = owner[by_term], np.bincount(term_of[by_term], minlength=len(terms))
+                starts = np.cumsum(counts) - counts
+            mine = term_of[firsts[x]:firsts[x + 1]]
+            # A similar set lacks few of x's shingles, so it has one of the rarest.
+            rare = mine[np.argsort(counts[mine], kind="stable")[:(100 - percent) * len(mine) // 100 + 1]]
+            if not left[holders[_ranges(starts[rare], counts[rare])]].any():
+                continue
+            common = np.bincount(holders[_ranges(starts[mine], counts[mine])], minlength=len(sets))
+            similar = left & (100 * common >= percent * (sizes[x] + sizes - common))
+            if crossing:
+                similar &= side != side[x]
+            found = np.flatnonzero(similar)
+            left[found] = False
+            reached += found.tolist()
+            out += [(x, y) for y in found.tolist()]
     return out
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every range, one range after the other."""
+    return np.arange(int(counts.sum())) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id for every document.
