@@ -180,3 +180,19 @@ def test_load_history_lists_commits_with_audits(spark, small, scratch):
     assert [r["version"] for r in hist] == [0, 1]
     assert hist[0]["batch_id"] == "seed" and hist[0]["records_read"] is None
     assert hist[1]["records_read"] == brute.records(small).__len__()
+
+
+def test_limits_are_checked_in_one_pass(spark):
+    """All partitions are looked at by one job, and the first broken limits are named wherever they lie."""
+    long_label = F.when(F.col("id") % 10 == 0, F.repeat(F.lit("x"), F.lit(300))).otherwise("Chile")
+    records = spark.range(0, 40, 1, 20).select(
+        F.lit("a.csv").alias("source_file"), (39 - F.col("id")).alias("line_no"), long_label.alias("country"), F.lit(True).alias("accepted"),
+        *[F.lit("x").alias(c) for c in ("employment", "developer_type", "age", "remote_work", "ed_level", "main_branch")],
+        F.lit(False).alias("comp_overflow"), F.lit(False).alias("years_overflow"))
+    with pytest.raises(L.LoadRejected, match="a.csv:9 label_too_long, a.csv:19 label_too_long"):
+        L.check_limits(records, sample=2)
+    spark.sparkContext.setJobGroup("limits", "limits")
+    L.check_limits(records.where("line_no % 10 <> 9"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("limits")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
