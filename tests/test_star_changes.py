@@ -3,8 +3,10 @@
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollstar.plans import comparisons, estimates, loads, repairs
@@ -60,6 +62,56 @@ def test_a_load_writes_only_its_buckets(spark, scratch):
     assert pay(store.tables()) == {(i, "Peru", 1000 if i == 7 else i) for i in range(500)}
 
 
+def files_of_days(spark, days):
+    """One export file a day; respondent 1 answers in all of them, and each day has an answer and a country of its own."""
+    return reduce(DataFrame.unionByName, [export(spark, d, (1, "Peru", d), (100 + d, f"Land {d % 3}", d)) for d in days])
+
+
+def test_every_file_loaded_on_its_own_gives_a_version(spark, scratch):
+    store = empty_store(spark, scratch)
+    load(store, export(spark, 6, (1, "Cuba", 600), (7, "Mali", 6)), "before")
+    files = files_of_days(spark, (5, 6, 7))
+    loads.sequential_loads(spark, files, files.limit(0), store, groups=2)
+    stars = [{(7, "Mali", 6), (1, "Cuba", 600)}, {(7, "Mali", 6), (1, "Cuba", 600), (105, "Land 2", 5)},  # day 5 is older than day 6
+             {(7, "Mali", 6), (1, "Peru", 6), (105, "Land 2", 5), (106, "Land 0", 6)},
+             {(7, "Mali", 6), (1, "Peru", 7), (105, "Land 2", 5), (106, "Land 0", 6), (107, "Land 1", 7)}]
+    countries = ["Cuba", "Mali", "Land 2", "Peru", "Land 0", "Land 1"]  # in the order of their ids
+    for version, (star, known) in enumerate(zip(stars, (2, 4, 5, 6), strict=True), start=1):
+        tables = store.tables(version)
+        assert pay(tables) == star and tables["response_facts"].count() == len(star)
+        assert sorted(map(tuple, tables["country_dim"].collect())) == list(enumerate(countries[:known], start=1))
+    assert [(c["batch_id"], c["ids_before"]["country"]) for c in store.commits()[2:]] == [
+        ("file:current:day5.csv", 2), ("file:current:day6.csv", 4), ("file:current:day7.csv", 5)]
+    history = {r.label: r.first_batch for r in loads.label_history(spark, store).collect()}
+    assert history == dict(zip(countries, ["before", "before", *["file:current:day5.csv"] * 2, "file:current:day6.csv", "file:current:day7.csv"], strict=True))
+    # Later loads and withdrawals build on these versions.
+    load(store, export(spark, 9, (7, "Cuba", 9)), "after")
+    assert pay(loads.withdraw_file(spark, store, "day7.csv")) == {(7, "Cuba", 9), (1, "Peru", 6), (105, "Land 2", 5), (106, "Land 0", 6)}
+
+
+def test_files_before_a_rejected_one_are_loaded(spark, scratch):
+    store = empty_store(spark, scratch)
+    # A made-up label that is too long for the star.
+    files = files_of_days(spark, range(1, 6)).withColumn("Country", F.when(F.col("source_file") == "day4.csv", "x" * 256).otherwise(F.col("Country")))
+    with pytest.raises(loads.LoadRejected, match="day4.csv"):
+        loads.sequential_loads(spark, files, files.limit(0), store, groups=1)
+    assert [c["batch_id"] for c in store.commits()][1:] == [f"file:current:day{d}.csv" for d in (1, 2, 3)]
+    loads.sequential_loads(spark, files_of_days(spark, range(1, 6)), files.limit(0), store)
+    assert [c["batch_id"] for c in store.commits()][1:] == [f"file:current:day{d}.csv" for d in range(1, 6)]
+
+
+def test_jobs_do_not_grow_with_the_number_of_files(spark, scratch):
+    jobs = []
+    for n in (2, 10):
+        files = files_of_days(spark, range(1, n + 1))
+        store = empty_store(spark, f"{scratch}/{n}")
+        spark.sparkContext.setJobGroup(f"{n} files", "")
+        loads.sequential_loads(spark, files, files.limit(0), store, groups=1)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n} files")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= 1.5 * jobs[0]
+
+
 def test_withdrawn_files(spark, scratch, tmp_path):
     stored = str(tmp_path / "stored")
     facts = [(8, 1, None, None, Decimal(80), *[None] * 7), (8, 1, None, None, Decimal(81), *[None] * 7), (9, 1, None, None, Decimal(9), *[None] * 7)]
