@@ -176,3 +176,23 @@ def test_edited_passage_inside_a_copy_of_another_document(spark):
                  (20 + i, " ".join(copied[:200] + edited + copied[200:]), "")]
     found = {(r.doc_id, r.match_doc_id) for r in passages.near_duplicate_passages(frame(spark, rows)).collect()}
     assert found == {(20 + i, j + i) for i in range(5) for j in (0, 10)}
+
+
+def test_edited_passages_are_found_whichever_document_comes_first(spark):
+    """Every part of the passage also stands in an earlier document that lacks the rest of it."""
+    rng = random.Random(7)
+    passage = sentence(rng, 90).split()
+    rows = [(i, " ".join([sentence(rng, 40), *passage[15 * i:15 * i + 30], sentence(rng, 40)]), "") for i in range(5)]
+    for i, at in ((10, 44), (11, 46)):
+        rows.append((i, " ".join([sentence(rng, 40), *passage[:at], "edited", *passage[at + 1:], sentence(rng, 40)]), ""))
+    found = passages.near_duplicate_passages(frame(spark, rows)).collect()
+    assert [(r.doc_id, r.start, r.end, r.match_doc_id, r.match_start, r.match_end) for r in found] == [(11, 40, 130, 10, 40, 130)]
+
+
+def test_an_edit_anywhere_in_a_passage_is_allowed():
+    rng = np.random.default_rng(3)
+    for at in range(5, 41):
+        a, b = (rng.integers(0, 1 << 62, 200, dtype=np.uint64) for _ in range(2))
+        a[70:120] = b[30:80]
+        a[70 + at:75 + at] += np.uint64(1)
+        assert [x[:4] for x in passages.common_passages(a, b, 46, 0.8)] == [(70, 120, 30, 80)]
